@@ -16,7 +16,7 @@ from aerolap.functions.holidays import (
     us_holiday_name,
 )
 from aerolap.functions.text import city_name, clean_truncate, strip_whitespace
-from aerolap.functions.zones import local_to_utc, utc_arrival
+from aerolap.functions.zones import local_to_utc
 
 __all__ = [
     "BAND_NAMES", "DAY_NAMES", "DELAY_BANDS", "MONTH_NAMES", "RECURRING_HOLIDAYS",
@@ -25,5 +25,5 @@ __all__ = [
     "local_timestamp", "local_to_utc", "minutes_between", "month_name", "nan_to_null",
     "recurring_holiday_id", "recurring_holidays_frame", "roll_overnight",
     "strip_whitespace", "sunday_week", "total_delay", "total_delay_int", "truncate_int",
-    "us_holiday_name", "utc_arrival", "valid_clock", "year_month",
+    "us_holiday_name", "valid_clock", "year_month",
 ]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerolap.functions.clocks import local_timestamp, minutes_between
 
 
 def local_to_utc(ts: Column, zone: Column) -> Column:
@@ -20,24 +19,3 @@ def local_to_utc(ts: Column, zone: Column) -> Column:
     later = F.timestamp_add("HOUR", F.lit(1), utc)
     same_wall_clock = F.convert_timezone(F.lit("UTC"), zone, later) == ts
     return F.when(same_wall_clock, later).otherwise(utc)
-
-
-def utc_arrival(dep_utc: Column, date: Column, arr_minute: Column, dest_zone: Column) -> Column:
-    """UTC arrival for a local arrival clock whose date is not recorded.
-
-    Among the arrival clock on the day before, the flight date and the day
-    after, in the destination zone, take the first one at or after the UTC
-    departure.  This keeps elapsed time in [0, 24h) across zones and midnight.
-    """
-    candidates = [
-        local_to_utc(local_timestamp(F.date_add(date, k), arr_minute), dest_zone)
-        for k in (-1, 0, 1)
-    ]
-    elapsed = [minutes_between(dep_utc, c) for c in candidates]
-    usable = [F.when(e >= 0, e) for e in elapsed]
-    best = F.least(*usable)
-    return (
-        F.when(best == usable[0], candidates[0])
-        .when(best == usable[1], candidates[1])
-        .when(best == usable[2], candidates[2])
-    )

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from aerolap import schemas
 from aerolap.functions import (
     band_order, calendar_columns, clock_minute, delay_band, flight_date, is_us_holiday,
-    local_timestamp, local_to_utc, minutes_between, roll_overnight, total_delay_int,
-    us_holiday_name, utc_arrival,
+    local_timestamp, minutes_between, roll_overnight, total_delay_int, us_holiday_name,
 )
 from aerolap.operators.cleaning import (
     dedupe_with_counts, drop_invalid_clocks as keep_valid_clocks, filter_operated,
@@ -22,6 +21,7 @@ from aerolap.operators.cleaning import (
 )
 from aerolap.operators.joins import lookup_zones
 from aerolap.operators.reports import head_tail
+from aerolap.operators.timezones import with_utc_flight_times
 from aerolap.sources.tables import airport_zones, flight_records
 
 
@@ -106,19 +106,8 @@ FROM v
 
 def with_utc_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock: str = "ARR_TIME",
                    prefix: str = "") -> DataFrame:
-    """Adds UTC departure and arrival and elapsed minutes; needs fecha, origin_zone, dest_zone.
-
-    The arrival's date is not recorded, so the arrival is the first instant at
-    or after the departure among the arrival clock on the day before, the
-    flight date and the day after, in the destination zone.
-    """
-    dep_min, arr_min = clock_minute(F.col(dep_clock)), clock_minute(F.col(arr_clock))
-    dep_utc = local_to_utc(local_timestamp(F.col("fecha"), dep_min), F.col("origin_zone"))
-    out = df.withColumn(f"{prefix}dep_utc", dep_utc)
-    arr_utc = utc_arrival(F.col(f"{prefix}dep_utc"), F.col("fecha"), arr_min, F.col("dest_zone"))
-    out = out.withColumn(f"{prefix}arr_utc", F.when(F.col(f"{prefix}dep_utc").isNotNull(), arr_utc))
-    return out.withColumn(f"{prefix}elapsed_minutes",
-                          minutes_between(F.col(f"{prefix}dep_utc"), F.col(f"{prefix}arr_utc")))
+    """Adds UTC departure, arrival and elapsed minutes; needs fecha, origin_zone and dest_zone."""
+    return with_utc_flight_times(df, dep_clock, arr_clock, prefix)
 
 
 def flight_utc_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from aerolap import schemas
 from aerolap.operators.joins import bounded_broadcast
 
-# Splits on commas outside double quotes (valid once quotes are balanced).
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted section of a line (doubled quotes inside it split it in two,
+# which leaves the commas outside quotes unchanged).
+_QUOTED = r'"[^"]*"'
+# Every field read as text by Spark's CSV parser; a doubled quote inside quotes is one quote.
+_TEXT_DDL = ", ".join(f"`{c}` STRING" for c in schemas.FLIGHT_COLUMNS)
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 # A decimal number such as 12, -7, 1652.00 or .5.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -26,73 +30,80 @@ def _clean_text(line: Column) -> Column:
     return F.regexp_replace(line, r"^ +|[ \r]+$", "")
 
 
-def _unquote(field: Column) -> Column:
-    """A double-quoted field loses its quotes and doubled quotes become one; others stay as written."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
-
-
 def _to_int(text: Column) -> Column:
     """Decimal text to INT, truncated toward zero."""
     return text.try_cast("double").try_cast("int")
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluates ``body(v)`` with ``v`` bound to ``value``, computing ``value`` once per row.
+
+    Binding through a one-element ``transform`` keeps the optimizer from
+    copying an expensive expression into every place that uses it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (header, empty, valid or rejected), ``reason`` and the 31 typed columns.
 
     A line is valid when, trimmed, it is neither empty nor the header, has
-    balanced quotes, splits into exactly 31 fields on commas outside quotes,
-    every numeric field is empty or a decimal number, and its date parts form
-    a real date.  ``reason`` names the first failed check of a rejected line.
-    Typed columns are filled only for valid lines: empty fields are NULL,
-    numbers are INT truncated toward zero and text is kept as written.
+    balanced quotes, splits into exactly 31 fields on commas outside double
+    quotes, every numeric field is empty or a decimal number, and its date
+    parts form a real date.  ``reason`` names the first failed check of a
+    rejected line.  Typed columns are filled only for valid lines: empty
+    fields are NULL, numbers are INT truncated toward zero and text is kept as
+    written.
+
+    Fields are counted on the line with its quoted sections removed and read
+    once by Spark's CSV parser (``from_csv``); every step is linear in the
+    line length and the parse is bound once per row.
     """
+    numeric_idx = [i for i, c in enumerate(schemas.FLIGHT_COLUMNS) if c not in schemas.STRING_COLUMNS]
+    names = F.array(*[F.lit(schemas.FLIGHT_COLUMNS[i]) for i in numeric_idx])
     text = _clean_text(F.col("line"))
-    df = lines.withColumn("_text", text)
-    quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
-    df = df.withColumns({
-        "_balanced": quotes % 2 == 0,
-        "_fields": F.split(F.col("_text"), _COMMA_OUTSIDE_QUOTES, -1),
-    })
-    values = {}
-    for i, name in enumerate(schemas.FLIGHT_COLUMNS):
-        raw = _unquote(F.get(F.col("_fields"), i))
-        values[name] = F.when(raw != "", raw)
-    df = df.withColumns({f"_v_{c}": v for c, v in values.items()})
-    numeric = [c for c in schemas.FLIGHT_COLUMNS if c not in schemas.STRING_COLUMNS]
-    bad_number = None
-    for c in numeric:
-        v = F.col(f"_v_{c}")
-        cond = v.isNotNull() & ~v.rlike(_DECIMAL)
-        bad_number = (F.when(cond, F.lit(f"not a number in {c}")) if bad_number is None
-                      else bad_number.when(cond, F.lit(f"not a number in {c}")))
-    y, m, d = (_to_int(F.col(f"_v_{c}")) for c in ("YEAR", "MONTH", "DAY_OF_MONTH"))
-    real_date = F.try_to_date(F.format_string("%d-%d-%d", y, m, d), "y-M-d").isNotNull() & (y >= 1)
-    nfields = F.size("_fields")
-    reason = (
-        F.when(~F.col("_balanced"), F.lit("unbalanced quotes"))
-        .when(nfields != len(schemas.FLIGHT_COLUMNS),
-              F.concat(F.lit("expected 31 fields, found "), nfields.cast("string")))
-        .otherwise(bad_number)
-    )
-    reason = F.coalesce(reason, F.when(~F.coalesce(real_date, F.lit(False)), F.lit("impossible date")))
-    kind = (
-        F.when(F.col("_text") == "", F.lit("empty"))
-        .when(F.col("_text") == schemas.CSV_HEADER, F.lit("header"))
-        .when(reason.isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("valid"))
-    )
-    df = df.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "rejected", reason))
-    valid = F.col("kind") == "valid"
-    typed = {
-        c: F.when(valid, F.col(f"_v_{c}") if c in schemas.STRING_COLUMNS else _to_int(F.col(f"_v_{c}")))
-        for c in schemas.FLIGHT_COLUMNS
-    }
-    helper = ["_text", "_balanced", "_fields"] + [f"_v_{c}" for c in schemas.FLIGHT_COLUMNS]
-    out = df.withColumns({c: typed[c].cast(
-        "string" if c in schemas.STRING_COLUMNS else "int") for c in schemas.FLIGHT_COLUMNS})
-    return out.drop(*helper)
+
+    def checks(t: Column) -> Column:
+        p = F.from_csv(t, _TEXT_DDL, _CSV_OPTIONS)
+        unquoted = F.regexp_replace(t, _QUOTED, "")
+        nfields = (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+        quotes = F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))
+        return F.struct(t.alias("t"), p.alias("p"), nfields.alias("n"), (quotes % 2 == 0).alias("balanced"))
+
+    def verdict(c: Column) -> Column:
+        p = c.getField("p")
+        vals = F.array(*[p.getField(name) for name in schemas.FLIGHT_COLUMNS])
+        bad_at = F.array_position(F.transform(
+            F.array(*[F.lit(i) for i in numeric_idx]),
+            lambda i: F.coalesce(~F.get(vals, i).rlike(_DECIMAL), F.lit(False))), True)
+        y, m, d = (_to_int(p.getField(n)) for n in ("YEAR", "MONTH", "DAY_OF_MONTH"))
+        real_date = F.coalesce(F.try_to_date(F.format_string("%d-%d-%d", y, m, d), "y-M-d").isNotNull() & (y >= 1),
+                               F.lit(False))
+        reason = (
+            F.when(~c.getField("balanced"), F.lit("unbalanced quotes"))
+            .when(c.getField("n") != len(schemas.FLIGHT_COLUMNS),
+                  F.concat(F.lit("expected 31 fields, found "), c.getField("n").cast("string")))
+            .when(bad_at > 0, F.concat(F.lit("not a number in "), F.element_at(names, bad_at.cast("int"))))
+            .when(~real_date, F.lit("impossible date"))
+        )
+        t = c.getField("t")
+        kind = (F.when(t == "", F.lit("empty")).when(t == schemas.CSV_HEADER, F.lit("header"))
+                .when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("valid")))
+        return F.struct(kind.alias("kind"), reason.alias("reason"), p.alias("p"))
+
+    def typed(v: Column) -> Column:
+        k, p = v.getField("kind"), v.getField("p")
+        fields = [
+            F.when(k == "valid", p.getField(c) if c in schemas.STRING_COLUMNS else _to_int(p.getField(c)))
+            .cast("string" if c in schemas.STRING_COLUMNS else "int").alias(c)
+            for c in schemas.FLIGHT_COLUMNS
+        ]
+        return F.struct(k.alias("kind"), F.when(k == "rejected", v.getField("reason")).alias("reason"), *fields)
+
+    r = _let(_let(_let(text, checks), verdict), typed)
+    df = lines.withColumn("_r", r)
+    return df.select(*lines.columns, *[F.col("_r").getField(c).alias(c)
+                                       for c in ["kind", "reason"] + schemas.FLIGHT_COLUMNS])
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
