@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolap.session import ensure_checkpoint_dir
+
 # Most rows a lookup side may have and still be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -13,15 +14,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast only after checking that it is small.
 
-    The side is persisted (so counting it does not compute it twice) and
-    counted; above ``max_rows`` it is returned unmarked and the planner falls
-    back to a shuffled join.  A lost executor recomputes the persisted blocks
-    from lineage.
+    The side is first materialised with a reliable checkpoint in the shared
+    checkpoint folder, so counting it does not compute it twice, its lineage
+    is cut, and a lost executor re-reads it instead of recomputing it.  Above
+    ``max_rows`` it is returned unmarked and the planner falls back to a
+    shuffled join.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small
 
 
 def lookup_zones(flights: DataFrame, zones: DataFrame, origin: str = "ORIGIN",

@@ -42,6 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Points ``DataFrame.checkpoint`` at the session's shared checkpoint folder."""
+    path = checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Where jobs write their output tables unless told otherwise."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
