@@ -118,6 +118,38 @@ def flight_utc_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                      "dep_utc", "arr_utc", "elapsed_minutes")
 
 
+def _utc_sql(dep: str, arr: str, name: str) -> str:
+    """DuckDB: UTC departure, arrival and elapsed minutes of clocks ``dep`` and ``arr``."""
+    return f"""
+  timezone('UTC', timezone(origin_zone, CAST(fecha AS TIMESTAMP) + to_minutes({_clock_minute_sql(dep)}))) AS {name}dep_utc,
+  list_min([d FOR d IN [date_diff('minute',
+      timezone('UTC', timezone(origin_zone, CAST(fecha AS TIMESTAMP) + to_minutes({_clock_minute_sql(dep)}))),
+      timezone('UTC', timezone(dest_zone, CAST(fecha + k AS TIMESTAMP) + to_minutes({_clock_minute_sql(arr)}))))
+    FOR k IN [-1, 0, 1]] IF d >= 0]) AS {name}elapsed"""
+
+
+_ZONED_CTE = """
+WITH f AS (
+  SELECT make_date(YEAR, MONTH, DAY_OF_MONTH) AS fecha, r.*, o.zone AS origin_zone, d.zone AS dest_zone
+  FROM flight_records r LEFT JOIN airport_zones o ON o.code = r.ORIGIN LEFT JOIN airport_zones d ON d.code = r.DEST
+  WHERE r.CANCELLED = 0
+)"""
+
+FLIGHT_UTC_TIMES_SQL = _ZONED_CTE + f""", u AS (SELECT *, {_utc_sql('DEP_TIME', 'ARR_TIME', '')} FROM f)
+SELECT fecha, ORIGIN, DEST, DEP_TIME, ARR_TIME, origin_zone, dest_zone, dep_utc,
+       dep_utc + to_minutes(elapsed) AS arr_utc, CAST(elapsed AS INTEGER) AS elapsed_minutes
+FROM u
+"""
+
+SCHEDULE_OVERRUN_SQL = _ZONED_CTE + f""", u AS (
+  SELECT *, {_utc_sql('DEP_TIME', 'ARR_TIME', '')}, {_utc_sql('CRS_DEP_TIME', 'CRS_ARR_TIME', 'crs_')} FROM f)
+SELECT fecha, ORIGIN, DEST, CRS_DEP_TIME, CRS_ARR_TIME, DEP_TIME, ARR_TIME,
+       CAST(crs_elapsed AS INTEGER) AS scheduled_minutes, CAST(elapsed AS INTEGER) AS elapsed_minutes,
+       CAST(elapsed - crs_elapsed AS INTEGER) AS overrun_minutes
+FROM u
+"""
+
+
 def schedule_overrun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual against scheduled UTC elapsed minutes of each operated flight."""
     df = lookup_zones(_operated_all_years(spark, tables_dir), airport_zones(spark, tables_dir))
@@ -236,6 +268,17 @@ def head_tail_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head_tail(f, order, 10)
 
 
+HEAD_TAIL_FLIGHTS_SQL = f"""
+WITH h AS (SELECT 'head' AS "end", CAST(row_number() OVER (ORDER BY {{a}}) AS INTEGER) AS position, *
+           FROM flight_records ORDER BY {{a}} LIMIT 10),
+t AS (SELECT 'tail' AS "end", CAST(row_number() OVER (ORDER BY {{d}}) AS INTEGER) AS position, *
+      FROM flight_records ORDER BY {{d}} LIMIT 10)
+SELECT * FROM h UNION ALL SELECT * FROM t
+""".format(
+    a=", ".join(f"{c} ASC NULLS FIRST" for c in HEAD_TAIL_ORDER + [c for c in schemas.FLIGHT_COLUMNS if c not in HEAD_TAIL_ORDER]),
+    d=", ".join(f"{c} DESC NULLS LAST" for c in HEAD_TAIL_ORDER + [c for c in schemas.FLIGHT_COLUMNS if c not in HEAD_TAIL_ORDER]))
+
+
 def invalid_clock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw flights with a clock outside 1 to 2400, naming the offending clock columns."""
     return rows_with_invalid_clocks(flight_records(spark, tables_dir))

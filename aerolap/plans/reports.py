@@ -155,6 +155,29 @@ def elapsed_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"flights": 0})
 
 
+def _clock_sql(c: str) -> str:
+    x = f"CAST(trunc({c}) AS BIGINT)"
+    return f"CASE WHEN {x} >= 0 AND {x} // 100 <= 24 AND {x} % 100 <= 59 THEN ({x} // 100) % 24 * 60 + {x} % 100 END"
+
+
+ELAPSED_BAND_COUNTS_SQL = ANALYSIS_CTE + """
+, z AS (
+  SELECT t.*, o.zone AS origin_zone, d.zone AS dest_zone
+  FROM t LEFT JOIN airport_zones o ON o.code = t.ORIGIN LEFT JOIN airport_zones d ON d.code = t.DEST
+), e AS (
+  SELECT list_min([x FOR x IN [date_diff('minute',
+      timezone('UTC', timezone(origin_zone, CAST(fecha AS TIMESTAMP) + to_minutes(DEP_TIME_M))),
+      timezone('UTC', timezone(dest_zone, CAST(fecha + k AS TIMESTAMP) + to_minutes(ARR_TIME_M))))
+    FOR k IN [-1, 0, 1]] IF x >= 0]) AS elapsed
+  FROM (SELECT *, {dm} AS DEP_TIME_M, {am} AS ARR_TIME_M FROM z)
+), c AS (SELECT coalesce({band}, 6) AS band_order, count(*) AS flights FROM e GROUP BY 1),
+b AS (SELECT * FROM (VALUES (1, 'A tiempo'), (2, 'Leve'), (3, 'Moderado'), (4, 'Fuerte'), (5, 'Crítico'),
+                            (6, NULL)) v(band_order, delay_band))
+SELECT CAST(b.band_order AS INTEGER) AS band_order, b.delay_band, coalesce(c.flights, 0) AS flights
+FROM b LEFT JOIN c USING (band_order)
+""".format(dm=_clock_sql("DEP_TIME"), am=_clock_sql("ARR_TIME"), band=_BAND_SQL.format(x="elapsed"))
+
+
 def top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten origin airports with the most analysis flights, ties by code."""
     top = top_k_by_count(analysis(spark, tables_dir), "ORIGIN", 10)
@@ -288,6 +311,29 @@ def airline_punctuality_report(spark: SparkSession, tables_dir: str) -> DataFram
         "on_time_share", "critical_share", "cancelled_share")
 
 
+AIRLINE_PUNCTUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT {', '.join(schemas.ANALYSIS_COLUMNS)} FROM flight_records WHERE YEAR BETWEEN 2011 AND 2021
+), t AS (SELECT *, coalesce(DEP_DELAY, 0) + coalesce(ARR_DELAY, 0) AS total_delay FROM r),
+names AS (
+  SELECT left(regexp_replace(Code, '^\\s+|\\s+$', '', 'g'), 10) AS code,
+         min(left(regexp_replace(Description, '^\\s+|\\s+$', '', 'g'), 100)) AS airline_name
+  FROM airline_codes GROUP BY 1
+), m AS (
+  SELECT OP_UNIQUE_CARRIER, count_if(CANCELLED = 0) AS flights,
+         avg(CASE WHEN CANCELLED = 0 THEN total_delay END) AS mean_total_delay,
+         quantile_cont(CASE WHEN CANCELLED = 0 THEN total_delay END, 0.5) AS median_total_delay,
+         count_if(CANCELLED = 0 AND total_delay <= 0) / count_if(CANCELLED = 0) AS on_time_share,
+         count_if(CANCELLED = 0 AND total_delay > 180) / count_if(CANCELLED = 0) AS critical_share,
+         count_if(CANCELLED = 1) / count(*) AS cancelled_share
+  FROM t GROUP BY 1 HAVING count_if(CANCELLED = 0) > 0
+)
+SELECT m.OP_UNIQUE_CARRIER, names.airline_name, flights, mean_total_delay, median_total_delay,
+       on_time_share, critical_share, cancelled_share
+FROM m LEFT JOIN names ON names.code = m.OP_UNIQUE_CARRIER
+"""
+
+
 def airport_punctuality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per origin airport: departures, mean total delay, late-departure and cancelled shares, zone."""
     rows = _scheduled_analysis_rows(spark, tables_dir)
@@ -338,6 +384,44 @@ def seasonal_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _us_holiday_sql(d: str) -> str:
+    """DuckDB CASE naming the US federal holiday (or observed day) on date expression ``d``."""
+    from aerolap.functions.holidays import OBSERVED_SUFFIX, US_FIXED_HOLIDAYS, US_FLOATING_HOLIDAYS
+
+    def on(x: str, m: int, dd: int, first: int | None) -> str:
+        cond = f"(month({x}) = {m} AND day({x}) = {dd}"
+        return cond + (f" AND year({x}) >= {first})" if first else ")")
+
+    parts = [f"WHEN {on(d, m, dd, first)} THEN '{name.replace(chr(39), chr(39) * 2)}'"
+             for m, dd, name, first in US_FIXED_HOLIDAYS]
+    parts += [f"WHEN month({d}) = {m} AND isodow({d}) = {wd} AND day({d}) BETWEEN {lo} AND {hi} "
+              f"THEN '{name.replace(chr(39), chr(39) * 2)}'" for m, wd, lo, hi, name in US_FLOATING_HOLIDAYS]
+    for m, dd, name, first in US_FIXED_HOLIDAYS:
+        nxt, prv = f"({d} + 1)", f"({d} - 1)"
+        label = (name + OBSERVED_SUFFIX).replace("'", "''")
+        parts.append(f"WHEN ({on(nxt, m, dd, first)} AND isodow({nxt}) = 6) OR ({on(prv, m, dd, first)} "
+                     f"AND isodow({prv}) = 7) THEN '{label}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+SEASONAL_TRAFFIC_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM flight_records WHERE YEAR BETWEEN 2011 AND 2021),
+t AS (SELECT *, make_date(YEAR, MONTH, DAY_OF_MONTH) AS d FROM r)
+SELECT CAST(date_trunc('month', d) AS DATE) AS year_month, count(*) AS scheduled,
+       count_if(CANCELLED = 1) AS cancelled, count_if(CANCELLED = 0) AS operated,
+       avg(CASE WHEN CANCELLED = 0 THEN coalesce(DEP_DELAY, 0) + coalesce(ARR_DELAY, 0) END) AS mean_total_delay,
+       count_if(CANCELLED = 0 AND ({_us_holiday_sql('d')}) IS NOT NULL) AS holiday_flights
+FROM t GROUP BY 1
+"""
+
+HOLIDAY_MEAN_DELAY_SQL = ANALYSIS_CTE + f"""
+, m AS (SELECT ({_us_holiday_sql('fecha')}) IS NOT NULL AS is_holiday, count(*) AS flights,
+               avg(total_delay) AS mean_total_delay FROM t GROUP BY 1)
+SELECT g.is_holiday, coalesce(m.flights, 0) AS flights, m.mean_total_delay
+FROM (VALUES (true), (false)) g(is_holiday) LEFT JOIN m USING (is_holiday)
+"""
+
+
 def delay_cause_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-delay minutes per airline and cause, with reported flights and share of the airline's minutes."""
     rows = _distinct_rows(spark, tables_dir).where(F.col("CANCELLED") == 0)

@@ -117,6 +117,13 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.correlation_matrix(analysis(spark, tables_dir), CORRELATION_VARIABLES)
 
 
+CORRELATION_MATRIX_SQL = ANALYSIS_CTE + " UNION ALL ".join(
+    f"""SELECT '{a}' AS row_var, '{b}' AS col_var, regr_count({b}, {a}) AS pairs,
+       CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+            THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS correlation FROM t"""
+    for a in CORRELATION_VARIABLES for b in CORRELATION_VARIABLES)
+
+
 def carrier_band_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysis flights by airline and delay band, every band present, zeros filled."""
     a = analysis(spark, tables_dir).withColumn("delay_band", delay_band(F.col("total_delay")))
@@ -157,6 +164,29 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
     for c in schemas.FLIGHT_COLUMNS)
 
 
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, "
+    f"'{'STRING' if c in schemas.STRING_COLUMNS else 'BIGINT' if c in schemas.KEY_COLUMNS else 'DOUBLE'}' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS rows, 31 AS columns FROM flight_records"
+    for i, c in enumerate(schemas.FLIGHT_COLUMNS, start=1))
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL{' OR isnan(' + c + ')' if c in schemas.MEASURE_COLUMNS else ''})"
+
+
+QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT 'missing:{c}' AS metric, count_if({_missing_sql(c)}) / count(*) AS value FROM flight_records"
+     for c in schemas.FLIGHT_COLUMNS]
+    + ["SELECT 'invalid_clock_values', (" + " + ".join(
+        f"count_if({c} IS NOT NULL AND NOT ({c} BETWEEN 1 AND 2400))" for c in schemas.CLOCK_COLUMNS)
+       + ") / (" + " + ".join(f"count({c})" for c in schemas.CLOCK_COLUMNS) + ") FROM flight_records",
+       "SELECT 'consistent_rows', count_if(" + " AND ".join(
+           f"({c} IS NULL OR {c} BETWEEN 1 AND 2400)" for c in schemas.CLOCK_COLUMNS) + ") / count(*) FROM flight_records",
+       "SELECT 'duplicate_rows', (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records))) / count(*) "
+       "FROM flight_records"])
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing shares per column, invalid clock share, consistent-row share and duplicate-row share."""
     return profiling.quality_report(flight_records(spark, tables_dir), schemas.CLOCK_COLUMNS)

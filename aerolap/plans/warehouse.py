@@ -203,6 +203,65 @@ def _any_orphan_key(key_cols: list[str]) -> F.Column:
     return cond
 
 
+# DuckDB statements of the dimensions and the constraint report.
+_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_CODES_SQL = f"""
+codes AS (
+  SELECT left({_STRIP.format(c='Code')}, 10) AS code, left({_STRIP.format(c='Description')}, 100) AS description,
+         {_STRIP.format(c='Description')} AS full_description
+  FROM airline_codes WHERE {_STRIP.format(c='Code')} <> ''
+)"""
+
+BUILD_DIM_AIRLINE_SQL = f"""
+WITH {_CODES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY code) AS INTEGER) AS airline_id, code, min(description) AS description
+FROM codes GROUP BY code
+"""
+
+BUILD_DIM_DATE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY make_date(YEAR, MONTH, DAY_OF_MONTH)) AS INTEGER) AS date_id,
+       CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month, CAST(DAY_OF_MONTH AS INTEGER) AS day_of_month,
+       CAST(min(DAY_OF_WEEK) AS INTEGER) AS day_of_week, make_date(YEAR, MONTH, DAY_OF_MONTH) AS full_date
+FROM flight_records GROUP BY YEAR, MONTH, DAY_OF_MONTH
+"""
+
+_ENDS_SQL = """
+ends AS (
+  SELECT ORIGIN_AIRPORT_ID AS id, split_part(ORIGIN_CITY_NAME, ',', 1) AS city_name, ORIGIN_STATE_NM AS state_name
+  FROM flight_records
+  UNION ALL SELECT DEST_AIRPORT_ID, split_part(DEST_CITY_NAME, ',', 1), DEST_STATE_NM FROM flight_records
+)"""
+
+BUILD_DIM_AIRPORT_SQL = f"""
+WITH {_ENDS_SQL},
+m AS (SELECT id, min((city_name, state_name)) AS p FROM ends GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS airport_id, CAST(id AS VARCHAR) AS code,
+       p[1] AS city_name, p[2] AS state_name
+FROM m
+"""
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH {_CODES_SQL}, {_ENDS_SQL},
+per_code AS (
+  SELECT code, count(*) AS n, count(DISTINCT description) + max(CAST(description IS NULL AS INTEGER)) AS vals,
+         count_if(description IS NULL) AS nulls, count_if(length(full_description) > 100) AS long
+  FROM codes GROUP BY code
+),
+spell AS (SELECT CAST(id AS VARCHAR) AS subject, city_name, state_name, count(*) AS n FROM ends GROUP BY ALL),
+per_airport AS (
+  SELECT subject, sum(n) AS n, count(*) AS pairs, sum(CASE WHEN length(city_name) > 100 THEN n ELSE 0 END) AS long
+  FROM spell GROUP BY subject
+)
+SELECT 'orphan_carrier' AS rule, OP_UNIQUE_CARRIER AS subject, count(*) AS rows FROM flight_records
+  WHERE OP_UNIQUE_CARRIER NOT IN (SELECT code FROM codes) GROUP BY 2
+UNION ALL SELECT 'duplicate_code', code, n FROM per_code WHERE vals > 1
+UNION ALL SELECT 'null_description', code, nulls FROM per_code WHERE nulls > 0
+UNION ALL SELECT 'long_description', code, long FROM per_code WHERE long > 0
+UNION ALL SELECT 'airport_conflict', subject, n FROM per_airport WHERE pairs > 1
+UNION ALL SELECT 'long_city', subject, long FROM per_airport WHERE long > 0
+"""
+
+
 class OrphanKeysError(RuntimeError):
     """Raised before any write when fact rows would reference a missing dimension member."""
 
