@@ -11,17 +11,22 @@ from aerolap.session import ensure_checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = True) -> DataFrame:
     """Marks ``df`` for broadcast only after checking that it is small.
 
-    The side is first materialised with a reliable checkpoint in the shared
-    checkpoint folder, so counting it does not compute it twice, its lineage
-    is cut, and a lost executor re-reads it instead of recomputing it.  Above
-    ``max_rows`` it is returned unmarked and the planner falls back to a
+    A computed side (an aggregate, a distinct) is first materialised with a
+    reliable checkpoint in the shared checkpoint folder, so counting it does
+    not compute it twice, its lineage is cut, and a lost executor re-reads it
+    instead of recomputing it.  A stored lookup table (``materialize=False``)
+    is cheap to count and to read again, so it is only counted.  Above
+    ``max_rows`` the side is returned unmarked and the planner falls back to a
     shuffled join.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    small = df.checkpoint(eager=True)
+    small = df
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        small = df.checkpoint(eager=True)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
@@ -30,7 +35,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def lookup_zones(flights: DataFrame, zones: DataFrame, origin: str = "ORIGIN",
                  dest: str = "DEST") -> DataFrame:
     """Adds origin_zone and dest_zone by exact airport code; unknown airports get NULL."""
-    z = bounded_broadcast(zones.select(F.col("code"), F.col("zone")))
+    z = bounded_broadcast(zones.select(F.col("code"), F.col("zone")), materialize=False)
     o = z.select(F.col("code").alias("_o_code"), F.col("zone").alias("origin_zone"))
     d = z.select(F.col("code").alias("_d_code"), F.col("zone").alias("dest_zone"))
     return (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolap.operators.joins import bounded_broadcast
+from aerolap.session import ensure_checkpoint_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000  # relative rank error of at most 1 / 10,000
@@ -184,20 +185,27 @@ def gaussian_density(df: DataFrame, measure: str, points: int = 200, hist_bins:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are non-NULL.
 
-    One aggregation pass computes co-moments for all pairs.  The result is NULL
-    when a variable is constant over those rows or there are fewer than two
-    pairs (Spark's ``corr`` would raise under ANSI mode).
+    One aggregation pass computes co-moments for each unordered pair; both
+    orders are emitted from it.  The result is NULL when a variable is
+    constant over those rows or there are fewer than two pairs (Spark's
+    ``corr`` would raise under ANSI mode).
     """
-    structs = []
-    for a in columns:
-        for b in columns:
+    cols = list(columns)
+    aggs, structs = [], []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
             y, x = F.col(b).cast("double"), F.col(a).cast("double")
-            n = F.regr_count(y, x)
-            sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
+            tag = f"{i}_{cols.index(b)}"
+            aggs += [F.regr_count(y, x).alias(f"_n{tag}"), F.regr_sxx(y, x).alias(f"_xx{tag}"),
+                     F.regr_syy(y, x).alias(f"_yy{tag}"), F.regr_sxy(y, x).alias(f"_xy{tag}")]
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            tag = f"{min(i, j)}_{max(i, j)}"
+            n, sxx, syy, sxy = (F.col(f"_{k}{tag}") for k in ("n", "xx", "yy", "xy"))
             corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
             structs.append(F.struct(F.lit(a).alias("row_var"), F.lit(b).alias("col_var"),
                                     n.cast("long").alias("pairs"), corr.cast("double").alias("correlation")))
-    return df.agg(F.array(*structs).alias("_s")).select(F.inline("_s"))
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def crosstab(df: DataFrame, row_key: str, col_key: str, col_values: Sequence[str],
@@ -240,13 +248,15 @@ def chi2_upper_tail(stat: pd.Series, dof: pd.Series) -> pd.Series:
 
 
 def chi_square_test(cells: DataFrame, row_key: str, col_key: str, count_name: str = "flights",
-                    alpha: float = 0.05) -> DataFrame:
+                    alpha: float = 0.05, driver_p_value: bool = True) -> DataFrame:
     """Pearson chi-square test of independence over long-form cells, empty cells included.
 
     Expected = row total * column total / grand total; with one degree of
     freedom Yates' continuity correction applies (|o - e| reduced by up to 0.5).
     Row totals join back on the row key; column totals are bounded by the
-    number of columns and broadcast.  The p-value is the closed-form upper tail.
+    number of columns and broadcast.  The p-value is the closed-form upper
+    tail; it is computed from the one-row statistic (two numbers) on the
+    driver, or, with ``driver_p_value=False``, by a vectorised UDF.
     """
     o = F.col(count_name).cast("double")
     row_tot = cells.groupBy(row_key).agg(F.sum(count_name).cast("double").alias("_row"))
@@ -266,5 +276,12 @@ def chi_square_test(cells: DataFrame, row_key: str, col_key: str, count_name: st
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("int")
     stat = F.when(dof == 1, F.col("_yates")).otherwise(F.col("_plain"))
     res = agg.select(stat.alias("statistic"), dof.alias("dof"))
-    res = res.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
-    return res.withColumn("significant", F.col("p_value") < alpha)
+    if not driver_p_value:
+        res = res.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
+        return res.withColumn("significant", F.col("p_value") < alpha)
+    ensure_checkpoint_dir(res.sparkSession)
+    res = res.checkpoint(eager=True)  # the one-row result, computed once
+    row = res.first()
+    p = chi2_upper_tail_value(row["statistic"], row["dof"])
+    return res.select("statistic", "dof", F.lit(p).cast("double").alias("p_value"),
+                      F.lit(None if p is None else p < alpha).cast("boolean").alias("significant"))

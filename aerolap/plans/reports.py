@@ -345,7 +345,8 @@ def airport_punctuality_report(spark: SparkSession, tables_dir: str) -> DataFram
         .cast("double").alias("late_departure_share"),
         F.try_divide(F.count_if(F.col("CANCELLED") == 1), F.count(F.lit(1))).cast("double").alias("cancelled_share"),
     ).where(F.col("departures") > 0)
-    zones = bounded_broadcast(airport_zones(spark, tables_dir).select(F.col("code").alias("ORIGIN"), "zone"))
+    zones = bounded_broadcast(airport_zones(spark, tables_dir).select(F.col("code").alias("ORIGIN"), "zone"),
+                              materialize=False)
     return agg.join(zones, "ORIGIN", "left").select(
         "ORIGIN", "zone", "departures", "mean_total_delay", "late_departure_share", "cancelled_share")
 

@@ -35,13 +35,17 @@ def _to_int(text: Column) -> Column:
     return text.try_cast("double").try_cast("int")
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluates ``body(v)`` with ``v`` bound to ``value``, computing ``value`` once per row.
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a frame over the cluster's cores when it arrives in fewer partitions.
 
-    Binding through a one-element ``transform`` keeps the optimizer from
-    copying an expensive expression into every place that uses it.
+    Parsing is CPU-bound; a small delivery stored as one Parquet row group
+    would otherwise be parsed by a single task.  Inputs that already have at
+    least as many partitions as cores are left as they are.
     """
-    return F.element_at(F.transform(F.array(value), body), 1)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -56,54 +60,53 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     written.
 
     Fields are counted on the line with its quoted sections removed and read
-    once by Spark's CSV parser (``from_csv``); every step is linear in the
-    line length and the parse is bound once per row.
+    by Spark's CSV parser (``from_csv``); every step is linear in the line
+    length.  The parse is produced by a generator (``inline`` of a one-element
+    array), which filters cannot be pushed beneath, so each line is parsed once
+    even when callers filter on ``kind``, and the plan stays within whole-stage
+    code generation.
     """
-    numeric_idx = [i for i, c in enumerate(schemas.FLIGHT_COLUMNS) if c not in schemas.STRING_COLUMNS]
-    names = F.array(*[F.lit(schemas.FLIGHT_COLUMNS[i]) for i in numeric_idx])
+    lines = spread(lines)
     text = _clean_text(F.col("line"))
-
-    def checks(t: Column) -> Column:
-        p = F.from_csv(t, _TEXT_DDL, _CSV_OPTIONS)
-        unquoted = F.regexp_replace(t, _QUOTED, "")
-        nfields = (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
-        quotes = F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))
-        return F.struct(t.alias("t"), p.alias("p"), nfields.alias("n"), (quotes % 2 == 0).alias("balanced"))
-
-    def verdict(c: Column) -> Column:
-        p = c.getField("p")
-        vals = F.array(*[p.getField(name) for name in schemas.FLIGHT_COLUMNS])
-        bad_at = F.array_position(F.transform(
-            F.array(*[F.lit(i) for i in numeric_idx]),
-            lambda i: F.coalesce(~F.get(vals, i).rlike(_DECIMAL), F.lit(False))), True)
-        y, m, d = (_to_int(p.getField(n)) for n in ("YEAR", "MONTH", "DAY_OF_MONTH"))
-        real_date = F.coalesce(F.try_to_date(F.format_string("%d-%d-%d", y, m, d), "y-M-d").isNotNull() & (y >= 1),
-                               F.lit(False))
-        reason = (
-            F.when(~c.getField("balanced"), F.lit("unbalanced quotes"))
-            .when(c.getField("n") != len(schemas.FLIGHT_COLUMNS),
-                  F.concat(F.lit("expected 31 fields, found "), c.getField("n").cast("string")))
-            .when(bad_at > 0, F.concat(F.lit("not a number in "), F.element_at(names, bad_at.cast("int"))))
-            .when(~real_date, F.lit("impossible date"))
-        )
-        t = c.getField("t")
-        kind = (F.when(t == "", F.lit("empty")).when(t == schemas.CSV_HEADER, F.lit("header"))
-                .when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("valid")))
-        return F.struct(kind.alias("kind"), reason.alias("reason"), p.alias("p"))
-
-    def typed(v: Column) -> Column:
-        k, p = v.getField("kind"), v.getField("p")
-        fields = [
-            F.when(k == "valid", p.getField(c) if c in schemas.STRING_COLUMNS else _to_int(p.getField(c)))
-            .cast("string" if c in schemas.STRING_COLUMNS else "int").alias(c)
-            for c in schemas.FLIGHT_COLUMNS
-        ]
-        return F.struct(k.alias("kind"), F.when(k == "rejected", v.getField("reason")).alias("reason"), *fields)
-
-    r = _let(_let(_let(text, checks), verdict), typed)
-    df = lines.withColumn("_r", r)
-    return df.select(*lines.columns, *[F.col("_r").getField(c).alias(c)
-                                       for c in ["kind", "reason"] + schemas.FLIGHT_COLUMNS])
+    unquoted = F.regexp_replace(text, _QUOTED, "")
+    nfields = (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    parsed = lines.select(*lines.columns, F.inline(F.array(F.struct(
+        text.alias("_text"), F.from_csv(text, _TEXT_DDL, _CSV_OPTIONS).alias("_p"),
+        nfields.alias("_n"), (quotes % 2 == 0).alias("_balanced")))))
+
+    def field(c: str) -> Column:
+        return F.col("_p").getField(c)
+
+    bad_number = None
+    for c in schemas.FLIGHT_COLUMNS:
+        if c in schemas.STRING_COLUMNS:
+            continue
+        cond = field(c).isNotNull() & ~field(c).rlike(_DECIMAL)
+        msg = F.lit(f"not a number in {c}")
+        bad_number = F.when(cond, msg) if bad_number is None else bad_number.when(cond, msg)
+    y, m, d = (_to_int(field(c)) for c in ("YEAR", "MONTH", "DAY_OF_MONTH"))
+    month_ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
+    real_date = F.when(month_ok, d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))).otherwise(F.lit(False))
+    failed = F.coalesce(
+        F.when(~F.col("_balanced"), F.lit("unbalanced quotes"))
+        .when(F.col("_n") != len(schemas.FLIGHT_COLUMNS),
+              F.concat(F.lit("expected 31 fields, found "), F.col("_n").cast("string"))),
+        bad_number,
+        F.when(~real_date, F.lit("impossible date")),
+    )
+    t = F.col("_text")
+    kind = (F.when(t == "", F.lit("empty")).when(t == schemas.CSV_HEADER, F.lit("header"))
+            .when(F.col("_failed").isNotNull(), F.lit("rejected")).otherwise(F.lit("valid")))
+    out = parsed.withColumn("_failed", failed).withColumn("kind", kind)
+    valid = F.col("kind") == "valid"
+    typed = {
+        c: F.when(valid, field(c) if c in schemas.STRING_COLUMNS else _to_int(field(c))).cast(
+            "string" if c in schemas.STRING_COLUMNS else "int")
+        for c in schemas.FLIGHT_COLUMNS
+    }
+    out = out.withColumn("reason", F.when(F.col("kind") == "rejected", F.col("_failed"))).withColumns(typed)
+    return out.select(*lines.columns, "kind", "reason", *schemas.FLIGHT_COLUMNS)
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
