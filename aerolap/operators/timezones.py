@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolap.functions.clocks import clock_minute, local_timestamp, minutes_between
+from aerolap.operators.partitioning import spread
 
 
 def with_utc(df: DataFrame, local: str, zone: str, out: str) -> DataFrame:
@@ -37,10 +38,12 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
     zone.  The arrival's date is not recorded, so among the arrival clock on
     the day before, the flight date and the day after, in the destination
     zone, the arrival is the first instant at or after the departure.  This
-    keeps elapsed time in [0, 24h) across zones and midnight.
+    keeps elapsed time in [0, 24h) across zones and midnight.  Conversions are
+    CPU-bound, so a frame with fewer partitions than cores is spread first.
     """
     p = prefix
     h = f"_{p}utc"
+    df = spread(df)
     df = df.withColumn(f"{h}_dep_local", local_timestamp(F.col(date), clock_minute(F.col(dep_clock))))
     df = with_utc(df, f"{h}_dep_local", origin_zone, f"{p}dep_utc")
     df = df.withColumn(f"{h}_arr_min", clock_minute(F.col(arr_clock)))

@@ -252,10 +252,9 @@ def flight_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         cal["day_of_year"].alias("DIA_ANIO"),
         cal["day_name"].alias("NOMBRE_DIA"),
         cal["month_name"].alias("NOMBRE_MES"),
-        is_us_holiday(F.col("fecha")).alias("ES_FERIADO"),
         us_holiday_name(F.col("fecha")).alias("NOMBRE_FERIADO"),
         cal["year_month"].alias("AÑO_MES"),
-    )
+    ).withColumn("ES_FERIADO", F.col("NOMBRE_FERIADO").isNotNull() & F.col("FECHA").isNotNull())
 
 
 HEAD_TAIL_ORDER = ["YEAR", "MONTH", "DAY_OF_MONTH", "CRS_DEP_TIME", "OP_UNIQUE_CARRIER", "ORIGIN", "DEST"]

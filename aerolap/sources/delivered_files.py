@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolap import schemas
 from aerolap.operators.joins import bounded_broadcast
+from aerolap.operators.partitioning import spread
 
 # A double-quoted section of a line (doubled quotes inside it split it in two,
 # which leaves the commas outside quotes unchanged).
@@ -35,19 +36,6 @@ def _to_int(text: Column) -> Column:
     return text.try_cast("double").try_cast("int")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a frame over the cluster's cores when it arrives in fewer partitions.
-
-    Parsing is CPU-bound; a small delivery stored as one Parquet row group
-    would otherwise be parsed by a single task.  Inputs that already have at
-    least as many partitions as cores are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (header, empty, valid or rejected), ``reason`` and the 31 typed columns.
 

@@ -142,9 +142,11 @@ def read_daily_counts(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, tables_dir: str, name: str, out_root: str | None) -> tuple[str, str]:
+    """Store and checkpoint of one stream; the checkpoint is keyed by the store so they never part."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     store = f"{out_root or default_output_root(spark)}/streams/{name}/{key}"
-    return store, f"{checkpoint_dir(spark)}/aerolap/{name}/{key}"
+    store_key = hashlib.sha1(store.encode()).hexdigest()[:12]
+    return store, f"{checkpoint_dir(spark)}/aerolap/{name}/{key}-{store_key}"
 
 
 def run_ingest_stream(spark: SparkSession, lines: DataFrame, store_root: str, checkpoint: str,
