@@ -14,6 +14,8 @@ def spread(df: DataFrame) -> DataFrame:
     least as many partitions as cores, as any large input does, are left
     untouched, so this adds no shuffle at scale.
     """
+    if df.isStreaming:
+        return df  # micro-batches are partitioned by the source
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -155,3 +155,30 @@ def test_zipped_archives_round_trip(spark, scratch_dir):
     got = deliveries.read_zipped_csv(spark, f"{folder}/*.zip")
     assert got.count() == 4
     assert sorted(r[0] for r in got.select("ARR_DELAY").collect()) == [12, 12, 12, 99]
+
+
+def test_csv_files_round_trip(spark, scratch_dir):
+    from aerolap.sources import csv
+
+    folder = f"{scratch_dir}/csv"
+    os.makedirs(folder)
+    with open(f"{folder}/ontime.csv", "w") as fh:
+        fh.write("\n".join(FILE_A_V2 + [line(carrier="NA")]) + "\n")
+    raw = csv.read_flights_csv(spark, f"{folder}/*.csv")
+    assert raw.count() == 3 and dict(raw.dtypes)["DEP_TIME"] == "double"
+    assert sorted(r[0] for r in raw.select("OP_UNIQUE_CARRIER").collect()) == ["AA", "AA", "NA"]
+    assert raw.where("CANCELLATION_CODE IS NULL").count() == 3
+    assert csv.read_csv_columns(spark, f"{folder}/*.csv", ["YEAR", "ORIGIN_CITY_NAME"]).first()[1] == "Oakstead, MI"
+    path = csv.csv_to_parquet(spark, f"{folder}/*.csv", f"{scratch_dir}/parquet")
+    out = spark.read.parquet(path)
+    assert out.count() == 3 and dict(out.dtypes)["ARR_DELAY"] == "int"
+
+
+def test_streamed_line_monitor_matches_batch(spark, sf0001, scratch_dir):
+    got = stream.stream_rejected_line_counts(spark, sf0001, scratch_dir)
+    want = stream.version_monitor(spark.read.parquet(f"{sf0001}/flight_lines.parquet"))
+    key = lambda df: sorted(map(tuple, df.select(*want.columns).collect()))
+    assert key(got) == key(want)
+    lines = want.agg(F.sum("lines")).first()[0]
+    parts = want.agg(F.sum(F.col("headers") + F.col("empty") + F.col("valid") + F.col("rejected"))).first()[0]
+    assert lines == parts
