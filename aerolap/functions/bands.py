@@ -22,11 +22,15 @@ DELAY_BANDS = [(unicodedata.normalize("NFC", name), bound) for name, bound in DE
 BAND_NAMES = [name for name, _ in DELAY_BANDS]
 
 
-def delay_band(minutes: Column) -> Column:
-    """Band name of a delay in minutes; NULL stays NULL."""
+def delay_band(minutes: Column, parity: bool = False) -> Column:
+    """Band name of a delay in minutes; NULL stays NULL.
+
+    With ``parity=True`` a missing value falls through every comparison into
+    the last band, as the original notebook's classifier did.
+    """
     expr = None
     for name, bound in DELAY_BANDS:
-        cond = minutes <= bound if bound is not None else minutes.isNotNull()
+        cond = minutes <= bound if bound is not None else (F.lit(True) if parity else minutes.isNotNull())
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 

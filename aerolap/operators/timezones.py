@@ -31,7 +31,7 @@ def with_utc(df: DataFrame, local: str, zone: str, out: str) -> DataFrame:
 
 def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock: str = "ARR_TIME",
                           prefix: str = "", date: str = "fecha", origin_zone: str = "origin_zone",
-                          dest_zone: str = "dest_zone") -> DataFrame:
+                          dest_zone: str = "dest_zone", parity: bool = False) -> DataFrame:
     """Adds ``<prefix>dep_utc``, ``<prefix>arr_utc`` and ``<prefix>elapsed_minutes``.
 
     The departure is the flight date plus the departure clock in the origin
@@ -40,10 +40,26 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
     zone, the arrival is the first instant at or after the departure.  This
     keeps elapsed time in [0, 24h) across zones and midnight.  Conversions are
     CPU-bound, so a frame with fewer partitions than cores is spread first.
+
+    With ``parity=True`` the arrival is instead the local arrival rolled to
+    the next day when its clock is earlier than the departure clock, compared
+    across zones as the original notebook did, so a short westbound flight can
+    gain a day.
     """
     p = prefix
     h = f"_{p}utc"
     df = spread(df)
+    if parity:
+        dep_local = local_timestamp(F.col(date), clock_minute(F.col(dep_clock)))
+        arr_local = local_timestamp(F.col(date), clock_minute(F.col(arr_clock)))
+        df = df.withColumns({f"{h}_dep_local": dep_local, f"{h}_arr_raw": arr_local})
+        later = F.col(f"{h}_arr_raw") < F.col(f"{h}_dep_local")
+        df = df.withColumn(f"{h}_arr_local", F.when(later, F.timestamp_add("DAY", F.lit(1), F.col(f"{h}_arr_raw")))
+                           .otherwise(F.col(f"{h}_arr_raw")))
+        df = with_utc(df, f"{h}_dep_local", origin_zone, f"{p}dep_utc")
+        df = with_utc(df, f"{h}_arr_local", dest_zone, f"{p}arr_utc")
+        df = df.withColumn(f"{p}elapsed_minutes", minutes_between(F.col(f"{p}dep_utc"), F.col(f"{p}arr_utc")))
+        return df.drop(*[c for c in df.columns if c.startswith(h)])
     df = df.withColumn(f"{h}_dep_local", local_timestamp(F.col(date), clock_minute(F.col(dep_clock))))
     df = with_utc(df, f"{h}_dep_local", origin_zone, f"{p}dep_utc")
     df = df.withColumn(f"{h}_arr_min", clock_minute(F.col(arr_clock)))

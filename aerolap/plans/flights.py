@@ -218,19 +218,28 @@ def us_holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
                     us_holiday_name(F.col("full_date")).alias("holiday_name"))
 
 
-def flight_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flight_features(spark: SparkSession, tables_dir: str, parity: bool = False) -> DataFrame:
     """The notebook's per-flight feature set on operated flights of 2011-2021.
 
     Adds FECHA, local clocks as minutes, local timestamps with overnight roll,
     DURACION_REAL, zones, UTC times, RETRASO_TOTAL (departure plus arrival
     delay), elapsed minutes, CATEGORIA_RETRASO, ISO week, quarter, day of year,
     day and month names, the US holiday flag and name, and AÑO_MES.
+
+    ``parity=True`` reproduces the notebook: missing arrival clocks and delays
+    count as 0, arrivals roll over by local clocks across zones, and a
+    missing elapsed time is banded ``Crítico``.  The band then follows the
+    notebook's measure (UTC elapsed minutes) instead of the total delay.
     """
     f = filter_operated(flight_records(spark, tables_dir))
+    if parity:
+        f = f.withColumns({"ARR_TIME": F.coalesce("ARR_TIME", F.lit(0.0)),
+                           "ARR_DELAY": F.coalesce("ARR_DELAY", F.lit(0.0))})
     df = lookup_zones(f, airport_zones(spark, tables_dir)).withColumn("fecha", _fecha())
     df = with_local_times(df)
-    df = with_utc_times(df)
+    df = with_utc_flight_times(df, parity=parity)
     td = total_delay_int(F.col("DEP_DELAY"), F.col("ARR_DELAY"))
+    band = delay_band(F.col("elapsed_minutes"), parity=True) if parity else delay_band(td)
     cal = calendar_columns(F.col("fecha"))
     return df.select(
         *f.columns,
@@ -246,7 +255,7 @@ def flight_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("arr_utc").alias("ARR_UTC"),
         td.alias("RETRASO_TOTAL"),
         F.col("elapsed_minutes").alias("ELAPSED_UTC_MINUTES"),
-        delay_band(td).alias("CATEGORIA_RETRASO"),
+        band.alias("CATEGORIA_RETRASO"),
         cal["iso_week"].alias("SEMANA"),
         cal["quarter"].alias("TRIMESTRE"),
         cal["day_of_year"].alias("DIA_ANIO"),

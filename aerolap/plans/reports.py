@@ -465,3 +465,39 @@ y AS (SELECT YEAR, count(*) AS n FROM r GROUP BY 1)
 SELECT CAST(r.YEAR AS INTEGER) AS YEAR, CANCELLATION_CODE, count(*) AS cancelled, count(*) / any_value(y.n) AS share
 FROM r JOIN y USING (YEAR) WHERE CANCELLED = 1 GROUP BY 1, 2
 """
+
+
+def departure_hour_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, mean total delay and on-time share by scheduled departure hour, 0 to 23.
+
+    Over operated 2011-2021 flights with repeated rows (all 31 columns)
+    counted once; the hour comes from the scheduled departure clock (2400 is
+    hour 0) and flights with an impossible scheduled clock are left out.
+    Every hour has a row; an hour without flights has 0 flights and NULL means.
+    """
+    from aerolap.functions import clock_minute
+
+    rows = _distinct_rows(spark, tables_dir).where(F.col("CANCELLED") == 0)
+    hour = F.floor(clock_minute(F.col("CRS_DEP_TIME")) / 60).cast("int")
+    td = total_delay(F.col("DEP_DELAY"), F.col("ARR_DELAY"))
+    agg = rows.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(td).alias("mean_total_delay"),
+        F.avg((td <= 0).cast("double")).alias("on_time_share"),
+    ).where(F.col("hour").isNotNull())
+    hours = spark.range(0, 24).select(F.col("id").cast("int").alias("hour"))
+    return hours.join(F.broadcast(agg), "hour", "left").na.fill({"flights": 0})
+
+
+DEPARTURE_HOUR_DELAY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM flight_records WHERE YEAR BETWEEN 2011 AND 2021 AND CANCELLED = 0),
+t AS (
+  SELECT CAST(CASE WHEN CAST(trunc(CRS_DEP_TIME) AS BIGINT) >= 0 AND CAST(trunc(CRS_DEP_TIME) AS BIGINT) // 100 <= 24
+                    AND CAST(trunc(CRS_DEP_TIME) AS BIGINT) % 100 <= 59
+               THEN (CAST(trunc(CRS_DEP_TIME) AS BIGINT) // 100) % 24 END AS INTEGER) AS hour,
+         coalesce(DEP_DELAY, 0) + coalesce(ARR_DELAY, 0) AS total_delay
+  FROM r
+), m AS (SELECT hour, count(*) AS flights, avg(total_delay) AS mean_total_delay,
+                avg(CAST(total_delay <= 0 AS DOUBLE)) AS on_time_share FROM t WHERE hour IS NOT NULL GROUP BY hour)
+SELECT g.hour, coalesce(m.flights, 0) AS flights, m.mean_total_delay, m.on_time_share
+FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(0, 24)) g LEFT JOIN m USING (hour)
+"""

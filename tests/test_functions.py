@@ -166,3 +166,18 @@ def test_text_cleaning(spark):
     assert got == ["AA", "x" * 100, None, "NA"]
     df2 = spark.createDataFrame([("Dallas/Fort Worth, TX",), ("Guam",)], "s string")
     assert [r[0] for r in df2.select(city_name(F.col("s"))).collect()] == ["Dallas/Fort Worth", "Guam"]
+
+
+def test_delay_band_parity_puts_missing_in_last_band(spark):
+    got = [r[0] for r in one_col(spark, [None, 3], "int").select(delay_band(F.col("x"), parity=True)).collect()]
+    assert got == ["Crítico", "Leve"]
+
+
+def test_parity_rollover_across_zones(spark):
+    """ATL 10:00 to ORD 09:55: the notebook's local rule adds a day; the default does not."""
+    from aerolap.operators.timezones import with_utc_flight_times
+
+    df = spark.createDataFrame([(dt.date(2021, 5, 3), 1000.0, 955.0, "America/New_York", "America/Chicago")],
+                               "fecha date, DEP_TIME double, ARR_TIME double, origin_zone string, dest_zone string")
+    assert with_utc_flight_times(df).first()["elapsed_minutes"] == 55
+    assert with_utc_flight_times(df, parity=True).first()["elapsed_minutes"] == 1495

@@ -60,6 +60,7 @@ CASES = {
     "build_dim_airport": (warehouse.build_dim_airport, warehouse.BUILD_DIM_AIRPORT_SQL),
     "check_constraints": (warehouse.check_constraints, warehouse.CHECK_CONSTRAINTS_SQL),
     "delivery_lag_report": (deliveries.delivery_lag_report, deliveries.DELIVERY_LAG_REPORT_SQL),
+    "departure_hour_delay": (reports.departure_hour_delay, reports.DEPARTURE_HOUR_DELAY_SQL),
 }
 
 TABLES = ["flight_records", "flight_lines", "airline_codes", "airport_zones"]
