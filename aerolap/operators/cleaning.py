@@ -117,3 +117,16 @@ def invalid_clock_rows(df: DataFrame, columns: Sequence[str] = schemas.CLOCK_COL
 def dedupe_with_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination of ``columns`` with its number of copies."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenates frames by column name, keeping repeats."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct tuples of ``columns`` (NULLs equal), one shuffle keyed by them."""
+    return df.select(*columns).distinct()

@@ -43,3 +43,28 @@ def lookup_zones(flights: DataFrame, zones: DataFrame, origin: str = "ORIGIN",
         .join(d, F.col(dest) == d["_d_code"], "left")
         .drop("_o_code", "_d_code")
     )
+
+
+class DuplicateKeyError(ValueError):
+    """Raised when an update source has more than one row for a key."""
+
+
+def update_from(target: DataFrame, source: DataFrame, on: list[str], assignments: dict[str, str],
+                check_unique: bool = True) -> DataFrame:
+    """``UPDATE target SET col = source.expr FROM source JOIN ... ON keys`` as a new frame.
+
+    Matched rows take the assigned source columns, others keep their values;
+    the row count never changes because the source must hold one row per
+    key (checked unless ``check_unique=False``).  Write the result to a new
+    table rather than over the one it reads.
+    """
+    if check_unique:
+        dups = source.groupBy(*on).count().where("count > 1").limit(1).count()
+        if dups:
+            raise DuplicateKeyError(f"update source has repeated keys on {on}")
+    renamed = source.select(*on, *[F.col(src).alias(f"_new_{dst}") for dst, src in assignments.items()],
+                            F.lit(True).alias("_matched"))
+    joined = target.join(renamed, on, "left")
+    updated = {dst: F.when(F.col("_matched"), F.col(f"_new_{dst}")).otherwise(F.col(dst))
+               for dst in assignments}
+    return joined.withColumns(updated).select(*target.columns)

@@ -42,6 +42,16 @@ def reindex(agg: DataFrame, key: str, labels: Sequence, order_name: str, label_n
     return out
 
 
+def rank_by(df: DataFrame, measure: str, key: str, rank_name: str = "rank") -> DataFrame:
+    """Ranks rows of an aggregate by ``measure`` descending (missing last), ties by key.
+
+    Meant for aggregates with one row per group; the ranking window sees the
+    whole aggregate, so it must be small (carriers, airports, months).
+    """
+    w = Window.orderBy(F.desc_nulls_last(measure), F.asc(key))
+    return df.withColumn(rank_name, F.row_number().over(w).cast("int"))
+
+
 def top_k_by_count(df: DataFrame, key: str, k: int = 10, count_name: str = "flights") -> DataFrame:
     """The ``k`` most frequent keys, ties broken by key ascending, with rank 1..k.
 

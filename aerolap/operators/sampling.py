@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolap.operators.stats import materialize
+
 
 def uniform_key(seed: int, columns: Sequence[str]) -> Column:
     """A uniform number in [0, 1) from a seeded 64-bit hash of the row's values.
@@ -41,7 +42,7 @@ def stratified_sample(df: DataFrame, stratum: str, n: int, seed: int,
         m = F.create_map(*[x for k, v in limit_by_stratum.items() for x in (F.lit(k), F.lit(float(v)))])
         return keyed.where(F.col("_u") < F.try_element_at(m, F.col(stratum)))
 
-    candidates = cut(limits).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = materialize(cut(limits))
     kept = {r[0]: r[1] for r in candidates.groupBy(stratum).count().collect()}
     short = {k: 1.0 + 1e-9 for k, m in sizes.items()
              if k is not None and kept.get(k, 0) < min(n, m) and limits[k] < 1.0}

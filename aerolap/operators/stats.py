@@ -13,7 +13,6 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +59,17 @@ def describe(df: DataFrame, measures: Sequence[str], approx: bool = False,
     return df.agg(F.array(*structs).alias("_s")).select(F.inline("_s"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes an intermediate table once to the shared checkpoint folder and reads it back.
+
+    Later passes (ranges, quartiles, joins) then read the small table instead
+    of recomputing it, and a lost executor re-reads it rather than re-running
+    the aggregation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """(keys..., value, cnt) for the non-NULL values of ``measure``."""
     return (
@@ -86,7 +96,7 @@ def box_stats(df: DataFrame, key: str, measure: str, approx: bool = False,
             F.count(F.lit(1)).alias("flights"), _quartiles(F.col("value"), True, accuracy).alias("_q"))
         detail = base
     else:
-        detail = value_counts(df, [key], measure).persist(StorageLevel.MEMORY_AND_DISK)
+        detail = materialize(value_counts(df, [key], measure))
         quart = detail.groupBy(key).agg(
             F.sum("cnt").alias("flights"),
             _quartiles(F.col("value"), False, frequency=F.col("cnt")).alias("_q"))
@@ -121,7 +131,7 @@ def histogram(df: DataFrame, measure: str, bins: int = 50) -> DataFrame:
     back as two numbers; counting is a second pass with a 50-row result.
     """
     spark = df.sparkSession
-    vc = value_counts(df, [], measure).persist(StorageLevel.MEMORY_AND_DISK)
+    vc = materialize(value_counts(df, [], measure))
     lo, hi = vc.agg(F.min("value"), F.max("value")).first()
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -151,7 +161,7 @@ def gaussian_density(df: DataFrame, measure: str, points: int = 200, hist_bins:
     histogram bin.  The density is NULL when h is 0 or undefined.
     """
     spark = df.sparkSession
-    vc = value_counts(df, [], measure).persist(StorageLevel.MEMORY_AND_DISK)
+    vc = materialize(value_counts(df, [], measure))
     n, total, lo, hi = vc.agg(F.sum("cnt"), F.sum(F.col("value") * F.col("cnt")),
                               F.min("value"), F.max("value")).first()
     grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"))

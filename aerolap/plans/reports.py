@@ -21,7 +21,7 @@ from aerolap.functions import (
 )
 from aerolap.operators.cleaning import analysis_flights, filter_years, with_total_delay
 from aerolap.operators.joins import bounded_broadcast, lookup_zones
-from aerolap.operators.reports import mean_by, top_k_by_count
+from aerolap.operators.reports import mean_by, rank_by, top_k_by_count
 from aerolap.operators.stats import _quartiles
 from aerolap.sources.tables import airline_codes, airport_zones, flight_records
 
@@ -58,8 +58,7 @@ def _ordered(spark: SparkSession, agg: DataFrame, key: str, labels: list[str], o
 def carrier_mean_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airlines ranked by mean total delay of their analysis flights, worst first."""
     agg = mean_by(analysis(spark, tables_dir), ["OP_UNIQUE_CARRIER"])
-    w = Window.orderBy(F.desc("mean_total_delay"), F.asc("OP_UNIQUE_CARRIER"))
-    return agg.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_by(agg, "mean_total_delay", "OP_UNIQUE_CARRIER")
 
 
 CARRIER_MEAN_DELAY_SQL = ANALYSIS_CTE + """

@@ -33,3 +33,9 @@ def airport_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_parquet_flights(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet flights folder (for example the year-partitioned copy)."""
     return spark.read.parquet(path)
+
+
+def read_catalog(spark: SparkSession, table_or_query: str) -> DataFrame:
+    """A catalog table by name, or the result of a SQL query (any text with a space)."""
+    text = table_or_query.strip()
+    return spark.sql(text) if " " in text else spark.table(text)

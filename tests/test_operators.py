@@ -168,3 +168,24 @@ def test_top_k_and_head_tail(spark):
     ht = head_tail(spark.createDataFrame([(i,) for i in [3, None, 1, 2]], "v int"), ["v"], 2)
     got = {(r[0], r[1]): r[2] for r in ht.collect()}
     assert got == {("head", 1): None, ("head", 2): 1, ("tail", 1): 3, ("tail", 2): 2}
+
+
+def test_update_from_keeps_unmatched_rows(spark):
+    from aerolap.operators.joins import DuplicateKeyError, update_from
+
+    target = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k int, v string, n int")
+    source = spark.createDataFrame([(1, 10), (3, 30)], "k int, m int")
+    got = sorted(map(tuple, update_from(target, source, ["k"], {"n": "m"}).collect()))
+    assert got == [(1, "a", 10), (2, "b", 0), (3, "c", 30)]
+    with pytest.raises(DuplicateKeyError):
+        update_from(target, source.unionByName(source), ["k"], {"n": "m"})
+
+
+def test_rank_union_and_members(spark):
+    from aerolap.operators.cleaning import distinct_members, union_all
+    from aerolap.operators.reports import rank_by
+
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0), ("d", 3.0)], "k string, m double")
+    assert [r["k"] for r in rank_by(df, "m", "k").orderBy("rank").collect()] == ["c", "d", "a", "b"]
+    u = union_all([df, df])
+    assert u.count() == 8 and distinct_members(u, ["k"]).count() == 4
