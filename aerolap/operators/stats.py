@@ -195,27 +195,32 @@ def gaussian_density(df: DataFrame, measure: str, points: int = 200, hist_bins:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are non-NULL.
 
-    One aggregation pass computes co-moments for each unordered pair; both
-    orders are emitted from it.  The result is NULL when a variable is
-    constant over those rows or there are fewer than two pairs (Spark's
-    ``corr`` would raise under ANSI mode).
+    Each row is expanded into its unordered variable pairs and co-moments are
+    aggregated per pair: four aggregate functions that stay within code
+    generation, with map-side partial aggregation leaving one row per pair
+    and task for the exchange.  Both orders are emitted from each pair.  The
+    result is NULL when a variable is constant over those rows or there are
+    fewer than two pairs (Spark's ``corr`` would raise under ANSI mode).
     """
     cols = list(columns)
-    aggs, structs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            y, x = F.col(b).cast("double"), F.col(a).cast("double")
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_count(y, x).alias(f"_n{tag}"), F.regr_sxx(y, x).alias(f"_xx{tag}"),
-                     F.regr_syy(y, x).alias(f"_yy{tag}"), F.regr_sxy(y, x).alias(f"_xy{tag}")]
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            tag = f"{min(i, j)}_{max(i, j)}"
-            n, sxx, syy, sxy = (F.col(f"_{k}{tag}") for k in ("n", "xx", "yy", "xy"))
-            corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-            structs.append(F.struct(F.lit(a).alias("row_var"), F.lit(b).alias("col_var"),
-                                    n.cast("long").alias("pairs"), corr.cast("double").alias("correlation")))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+        for i, j in pairs])))
+    moments = long.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    both = moments.select(F.col("i").alias("a"), F.col("j").alias("b"), "n", "sxx", "syy", "sxy").unionByName(
+        moments.where(F.col("i") != F.col("j")).select(
+            F.col("j").alias("a"), F.col("i").alias("b"), "n",
+            F.col("syy").alias("sxx"), F.col("sxx").alias("syy"), "sxy"))
+    names = F.array(*[F.lit(c) for c in cols])
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
+    corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+    return both.select(
+        F.element_at(names, F.col("a") + 1).alias("row_var"), F.element_at(names, F.col("b") + 1).alias("col_var"),
+        n.cast("long").alias("pairs"), corr.cast("double").alias("correlation"))
 
 
 def crosstab(df: DataFrame, row_key: str, col_key: str, col_values: Sequence[str],
