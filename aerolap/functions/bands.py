@@ -26,7 +26,7 @@ def delay_band(minutes: Column, parity: bool = False) -> Column:
     """Band name of a delay in minutes; NULL stays NULL.
 
     With ``parity=True`` a missing value falls through every comparison into
-    the last band, as the original notebook's classifier did.
+    the last band (a compatibility mode for older reports).
     """
     expr = None
     for name, bound in DELAY_BANDS:

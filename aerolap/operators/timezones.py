@@ -43,7 +43,7 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
 
     With ``parity=True`` the arrival is instead the local arrival rolled to
     the next day when its clock is earlier than the departure clock, compared
-    across zones as the original notebook did, so a short westbound flight can
+    across zones (a compatibility mode), so a short westbound flight can
     gain a day.
     """
     p = prefix

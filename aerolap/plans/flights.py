@@ -219,17 +219,17 @@ def us_holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_features(spark: SparkSession, tables_dir: str, parity: bool = False) -> DataFrame:
-    """The notebook's per-flight feature set on operated flights of 2011-2021.
+    """The per-flight feature set of the analysis on operated flights of 2011-2021.
 
     Adds FECHA, local clocks as minutes, local timestamps with overnight roll,
     DURACION_REAL, zones, UTC times, RETRASO_TOTAL (departure plus arrival
     delay), elapsed minutes, CATEGORIA_RETRASO, ISO week, quarter, day of year,
     day and month names, the US holiday flag and name, and AÑO_MES.
 
-    ``parity=True`` reproduces the notebook: missing arrival clocks and delays
+    ``parity=True`` is a compatibility mode: missing arrival clocks and delays
     count as 0, arrivals roll over by local clocks across zones, and a
     missing elapsed time is banded ``Crítico``.  The band then follows the
-    notebook's measure (UTC elapsed minutes) instead of the total delay.
+    UTC elapsed minutes instead of the total delay.
     """
     f = filter_operated(flight_records(spark, tables_dir))
     if parity:

@@ -174,7 +174,7 @@ def test_delay_band_parity_puts_missing_in_last_band(spark):
 
 
 def test_parity_rollover_across_zones(spark):
-    """ATL 10:00 to ORD 09:55: the notebook's local rule adds a day; the default does not."""
+    """ATL 10:00 to ORD 09:55: the local-clock rule adds a day; the default does not."""
     from aerolap.operators.timezones import with_utc_flight_times
 
     df = spark.createDataFrame([(dt.date(2021, 5, 3), 1000.0, 955.0, "America/New_York", "America/Chicago")],
