@@ -281,8 +281,10 @@ def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, o
     key_cols = ["airline_id", "origin_airport_id", "destination_airport_id", "fecha_id"]
     orphan_rows = fact.where(_any_orphan_key(key_cols)).count()
     if orphan_rows and not allow_orphans:
+        broken = constraint_violations(flights, codes).where(F.col("rule") == "orphan_carrier")
+        detail = ", ".join(f"{r['subject']} ({r['rows']} rows)" for r in broken.orderBy(F.desc("rows")).limit(10).collect())
         raise OrphanKeysError(f"{orphan_rows} fact rows would reference a missing dimension member; "
-                              f"see check_constraints")
+                              f"carriers without a lookup entry: {detail}")
     paths = {}
     for name, df in (("dim_airline", airlines), ("dim_date", dates), ("dim_airport", airports)):
         paths[name] = write_snapshot(df, f"{out_root}/{name}")
