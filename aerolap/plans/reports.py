@@ -500,3 +500,33 @@ t AS (
 SELECT g.hour, coalesce(m.flights, 0) AS flights, m.mean_total_delay, m.on_time_share
 FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(0, 24)) g LEFT JOIN m USING (hour)
 """
+
+
+def carrier_year_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline and year: flights, mean total delay, on-time and critical shares, change from the prior year.
+
+    The change compares with the airline's previous year that has flights
+    (NULL for its first year).  The window runs over the aggregated rows, at
+    most one per airline and year.
+    """
+    a = analysis(spark, tables_dir)
+    agg = a.groupBy("OP_UNIQUE_CARRIER", F.col("YEAR").cast("int").alias("YEAR")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("total_delay").alias("mean_total_delay"),
+        F.avg((F.col("total_delay") <= 0).cast("double")).alias("on_time_share"),
+        F.avg((F.col("total_delay") > 180).cast("double")).alias("critical_share"),
+    )
+    prior = F.lag("mean_total_delay").over(Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("YEAR"))
+    return agg.withColumn("change_from_prior_year", F.col("mean_total_delay") - prior)
+
+
+CARRIER_YEAR_DELAY_TREND_SQL = ANALYSIS_CTE + """
+, m AS (
+  SELECT OP_UNIQUE_CARRIER, CAST(YEAR AS INTEGER) AS YEAR, count(*) AS flights, avg(total_delay) AS mean_total_delay,
+         avg(CAST(total_delay <= 0 AS DOUBLE)) AS on_time_share, avg(CAST(total_delay > 180 AS DOUBLE)) AS critical_share
+  FROM t GROUP BY 1, 2
+)
+SELECT *, mean_total_delay - lag(mean_total_delay) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY YEAR)
+          AS change_from_prior_year
+FROM m
+"""

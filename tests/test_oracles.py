@@ -61,6 +61,7 @@ CASES = {
     "check_constraints": (warehouse.check_constraints, warehouse.CHECK_CONSTRAINTS_SQL),
     "delivery_lag_report": (deliveries.delivery_lag_report, deliveries.DELIVERY_LAG_REPORT_SQL),
     "departure_hour_delay": (reports.departure_hour_delay, reports.DEPARTURE_HOUR_DELAY_SQL),
+    "carrier_year_delay_trend": (reports.carrier_year_delay_trend, reports.CARRIER_YEAR_DELAY_TREND_SQL),
 }
 
 TABLES = ["flight_records", "flight_lines", "airline_codes", "airport_zones"]
