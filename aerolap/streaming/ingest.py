@@ -52,26 +52,41 @@ def read_line_stream(spark: SparkSession, source_glob: str, base_path: str,
     return reader.parquet(source_glob)
 
 
-def _current_triples(spark: SparkSession, store_root: str, pending: DataFrame | None = None) -> DataFrame:
+def _current_triples(spark: SparkSession, store_root: str, pending: DataFrame | None = None,
+                     complete_only: bool = False) -> DataFrame:
     """(file_name, delivered_at, load) of every committed load of each file's newest version.
 
-    ``pending`` adds ledger rows of a load that is being written.
+    ``pending`` adds ledger rows of a load that is being written.  With
+    ``complete_only`` only versions known to be complete count: lines arrive
+    in delivered_at order, so a version is complete once a later delivery
+    time has been committed; versions at the latest committed time may still
+    be arriving, and their files keep showing the previous version.
     """
     ledger = read_ledger(spark, store_root).select("file_name", "delivered_at", "load")
     if pending is not None:
         ledger = ledger.unionByName(pending.select("file_name", "delivered_at", "load"))
+    if complete_only:
+        high_water = ledger.agg(F.max("delivered_at")).first()[0]
+        if high_water is not None:
+            ledger = ledger.where(F.col("delivered_at") < F.lit(high_water))
     newest = F.max("delivered_at").over(Window.partitionBy("file_name"))  # a few loads per file
     return (ledger.withColumn("_newest", newest).where(F.col("delivered_at") == F.col("_newest"))
             .select("file_name", "delivered_at", "load"))
 
 
 def stream_current_flights(spark: SparkSession, store_root: str, years: list[int] | None = None,
-                           pending: DataFrame | None = None) -> DataFrame:
-    """Typed flights of each file's newest version, replayed lines counted once."""
+                           pending: DataFrame | None = None, complete_only: bool = False) -> DataFrame:
+    """Typed flights of each file's newest version, replayed lines counted once.
+
+    While a stream is running, ``complete_only=True`` shows each file's newest
+    complete version, so a newer version replaces the older one only once it
+    has fully arrived.  After the stream has drained every version is complete
+    and the default view is the final result.
+    """
     rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
     if years is not None:
         rows = rows.where(F.col("YEAR").isin(years))  # partition pruning
-    current = bounded_broadcast(_current_triples(spark, store_root, pending))
+    current = bounded_broadcast(_current_triples(spark, store_root, pending, complete_only))
     rows = rows.join(current, ["file_name", "delivered_at", "load"], "left_semi")
     rows = rows.dropDuplicates(["file_name", "delivered_at", "line_no"])
     return rows.select("file_name", "line_no", *[F.col(f.name).cast(f.dataType)

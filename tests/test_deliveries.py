@@ -128,6 +128,10 @@ def test_stream_spanning_batches_and_restart(spark, scratch_dir):
     # a replayed batch after a lost commit is skipped or deduplicated
     stream.apply_stream_batch(lines_frame(spark, ALL_FILES[2:]), 2, store, daily=True)
     assert key(stream.stream_current_flights(spark, store)) == key(batch)
+    # a live reader sees file A's newest version only once it is known to be complete
+    live = stream.stream_current_flights(spark, store, complete_only=True)
+    older = typed_flights(classify_lines(lines_frame(spark, [ALL_FILES[0], ALL_FILES[2]])))
+    assert key(live) == key(older)
 
 
 def test_version_monitor_counts(spark):
