@@ -16,7 +16,11 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df  # micro-batches are partitioned by the source
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the source's split
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -45,8 +45,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Points ``DataFrame.checkpoint`` at the session's shared checkpoint folder."""
     path = checkpoint_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect reads spark.checkpoint.dir on the server
+        return path
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
