@@ -252,7 +252,7 @@ def read_zipped_csv(spark: SparkSession, archive_glob: str) -> DataFrame:
     """
     paths = spark.read.format("binaryFile").load(archive_glob).select("path")
     n = max(1, paths.count())
-    spread = paths.repartition(n, "path")
+    spread = paths.repartitionByRange(n, "path")  # about one archive per partition
     lines = spread.mapInPandas(
         _read_archive_members, "archive string, member string, line_no long, line string")
     lines = lines.select(

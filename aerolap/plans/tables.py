@@ -29,18 +29,34 @@ def analysis_table(spark: SparkSession, tables_dir: str, out_root: str | None =
     return publish(spark, "analysis_table", path, schemas.ANALYSIS_SCHEMA)
 
 
+def _int_sql(c: str) -> str:
+    return f"CAST(trunc({c}) AS INTEGER) AS {c}" if c in schemas.MEASURE_COLUMNS else f"CAST({c} AS INTEGER) AS {c}"
+
+
+ANALYSIS_TABLE_SQL = "SELECT " + ", ".join(
+    c if c in schemas.STRING_COLUMNS or c in ("DEP_DELAY", "ARR_DELAY") else _int_sql(c)
+    for c in schemas.ANALYSIS_COLUMNS) + " FROM flight_records"
+
+
 def convert_flights_to_parquet(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Copies the raw flights to a YEAR-partitioned Parquet table with stable INT types.
 
-    Partitioning by year lets later jobs prune to the analysis years.  The
-    copy replaces the previous one by becoming the newest snapshot.
+    Partitioning by year lets later jobs prune to the analysis years.  Rows
+    are not shuffled by year (that would put a whole year in one task); each
+    task writes the years it holds, sorted locally by Spark's partitioned
+    writer.  The copy replaces the previous one by becoming the newest
+    snapshot.
     """
     root = out_root or default_output_root(spark)
     typed = to_stable_types(flight_records(spark, tables_dir))
-    path = write_snapshot(typed.repartition("YEAR"), f"{root}/flights_parquet", partition_by=["YEAR"])
+    path = write_snapshot(typed, f"{root}/flights_parquet", partition_by=["YEAR"])
     return spark.read.parquet(path).select(*schemas.FLIGHT_COLUMNS)
 
 
+CONVERT_FLIGHTS_TO_PARQUET_SQL = "SELECT " + ", ".join(
+    c if c in schemas.STRING_COLUMNS else _int_sql(c) for c in schemas.FLIGHT_COLUMNS) + " FROM flight_records"
+
+
 def yearly_sample(spark: SparkSession, tables_dir: str, n: int = SAMPLE_PER_YEAR,
                   seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly min(n, candidates) operated flights per year 2011-2021, reproducible from the seed."""

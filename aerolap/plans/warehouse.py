@@ -262,6 +262,17 @@ UNION ALL SELECT 'long_city', subject, long FROM per_airport WHERE long > 0
 """
 
 
+LOAD_WAREHOUSE_SQL = f"""
+WITH {_CODES_SQL}
+SELECT 'dim_airline' AS table_name, count(DISTINCT code) AS rows, 0 AS orphan_rows FROM codes
+UNION ALL SELECT 'dim_date', count(*), 0 FROM (SELECT DISTINCT YEAR, MONTH, DAY_OF_MONTH FROM flight_records)
+UNION ALL SELECT 'dim_airport', count(*), 0 FROM (
+  SELECT ORIGIN_AIRPORT_ID FROM flight_records UNION SELECT DEST_AIRPORT_ID FROM flight_records)
+UNION ALL SELECT 'fact_flights', count(*), count_if(OP_UNIQUE_CARRIER NOT IN (SELECT code FROM codes))
+FROM flight_records
+"""
+
+
 class OrphanKeysError(RuntimeError):
     """Raised before any write when fact rows would reference a missing dimension member."""
 

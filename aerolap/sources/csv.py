@@ -45,4 +45,4 @@ def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def csv_to_parquet(spark: SparkSession, src: str, table_root: str) -> str:
     """Converts flight CSV files to a YEAR-partitioned Parquet snapshot with stable INT types."""
     typed = to_stable_types(read_flights_csv(spark, src))
-    return write_snapshot(typed.repartition("YEAR"), table_root, partition_by=["YEAR"])
+    return write_snapshot(typed, table_root, partition_by=["YEAR"])

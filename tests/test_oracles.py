@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from aerolap.plans import deliveries, flights, reports, statistics, warehouse
+from aerolap.plans import deliveries, flights, reports, statistics, tables, warehouse
 
 CASES = {
     "operated_flights": (flights.operated_flights, flights.OPERATED_FLIGHTS_SQL),
@@ -62,6 +62,9 @@ CASES = {
     "delivery_lag_report": (deliveries.delivery_lag_report, deliveries.DELIVERY_LAG_REPORT_SQL),
     "departure_hour_delay": (reports.departure_hour_delay, reports.DEPARTURE_HOUR_DELAY_SQL),
     "carrier_year_delay_trend": (reports.carrier_year_delay_trend, reports.CARRIER_YEAR_DELAY_TREND_SQL),
+    "analysis_table": (tables.analysis_table, tables.ANALYSIS_TABLE_SQL),
+    "convert_flights_to_parquet": (tables.convert_flights_to_parquet, tables.CONVERT_FLIGHTS_TO_PARQUET_SQL),
+    "load_warehouse": (warehouse.load_warehouse, warehouse.LOAD_WAREHOUSE_SQL),
 }
 
 TABLES = ["flight_records", "flight_lines", "airline_codes", "airport_zones"]
