@@ -294,9 +294,8 @@ def chi_square_test(cells: DataFrame, row_key: str, col_key: str, count_name: st
     if not driver_p_value:
         res = res.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
         return res.withColumn("significant", F.col("p_value") < alpha)
-    ensure_checkpoint_dir(res.sparkSession)
-    res = res.checkpoint(eager=True)  # the one-row result, computed once
-    row = res.first()
+    row = res.first()  # the one-row statistic, computed once
     p = chi2_upper_tail_value(row["statistic"], row["dof"])
-    return res.select("statistic", "dof", F.lit(p).cast("double").alias("p_value"),
-                      F.lit(None if p is None else p < alpha).cast("boolean").alias("significant"))
+    return res.sparkSession.createDataFrame(
+        [(row["statistic"], row["dof"], p, None if p is None else p < alpha)],
+        "statistic double, dof int, p_value double, significant boolean")

@@ -79,7 +79,7 @@ def applied_versions(spark: SparkSession, store_root: str) -> DataFrame:
 def current_flights(spark: SparkSession, store_root: str) -> DataFrame:
     """Typed flights of the newest committed version of each file, with file_name and line_no."""
     rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
-    current = bounded_broadcast(applied_versions(spark, store_root))
+    current = bounded_broadcast(applied_versions(spark, store_root), materialize=False)  # from the small ledger
     return rows.join(current, ["file_name", "delivered_at", "load"], "left_semi").select(
         "file_name", "line_no", *[F.col(c).cast(f.dataType) for c, f in
                                   ((f.name, f) for f in schemas.TYPED_FLIGHT_SCHEMA.fields)])
@@ -91,7 +91,7 @@ def current_quarantine(spark: SparkSession, store_root: str) -> DataFrame:
         T.StructField("file_name", T.StringType()), T.StructField("delivered_at", T.TimestampNTZType()),
         T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()), T.StructField("load", T.StringType())]))
-    current = bounded_broadcast(applied_versions(spark, store_root))
+    current = bounded_broadcast(applied_versions(spark, store_root), materialize=False)
     return rows.join(current, ["file_name", "delivered_at", "load"], "left_semi").drop("load")
 
 

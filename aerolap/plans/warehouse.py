@@ -18,6 +18,7 @@ from aerolap.functions import (
     recurring_holidays_frame, strip_whitespace, sunday_week, truncate_int,
 )
 from aerolap.operators.joins import bounded_broadcast
+from aerolap.operators.stats import materialize
 from aerolap.plans.flights import airport_ends
 from aerolap.sources.sinks import default_output_root, write_snapshot
 from aerolap.sources.tables import airline_codes, flight_records
@@ -73,14 +74,20 @@ def dim_airport(flights: DataFrame) -> DataFrame:
         F.col("_m.city_name").alias("city_name"), F.col("_m.state_name").alias("state_name"))
 
 
-def fact_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, dates: DataFrame,
+                 materialize: bool = True) -> DataFrame:
     """One fact row per flight: four resolved keys (0 when unmatched) and nine zero-filled measures.
 
     Cancelled and repeated flights stay.  flight_id is unique but not dense.
+    Pass ``materialize=False`` when the dimensions are stored or already
+    materialised tables, so they are only counted before broadcasting.
     """
-    al = bounded_broadcast(airlines.select(F.col("code").alias("_carrier"), F.col("airline_id").alias("_airline_id")))
-    ap = bounded_broadcast(airports.select(F.col("code").alias("_ap_code"), F.col("airport_id").alias("_ap_id")))
-    dt = bounded_broadcast(dates.select(F.col("full_date").alias("_date"), F.col("date_id").alias("_date_id")))
+    def side(df: DataFrame) -> DataFrame:
+        return bounded_broadcast(df, materialize=materialize)
+
+    al = side(airlines.select(F.col("code").alias("_carrier"), F.col("airline_id").alias("_airline_id")))
+    ap = side(airports.select(F.col("code").alias("_ap_code"), F.col("airport_id").alias("_ap_id")))
+    dt = side(dates.select(F.col("full_date").alias("_date"), F.col("date_id").alias("_date_id")))
     o = ap.select(F.col("_ap_code").alias("_o_code"), F.col("_ap_id").alias("_o_id"))
     d = ap.select(F.col("_ap_code").alias("_d_code"), F.col("_ap_id").alias("_d_id"))
     f = flights.withColumns({
@@ -281,16 +288,18 @@ def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, o
                     allow_orphans: bool = False) -> tuple[dict[str, str], DataFrame]:
     """Builds and writes the star schema; returns table paths and a (table_name, rows, orphan_rows) summary.
 
-    Orphan keys are counted from the resolved fact before anything is written;
+    The dimensions are computed once (checkpointed), orphan keys are counted
+    from a pruned pass of the resolved fact before anything is written, and
     without ``allow_orphans`` the load stops there.  Dimensions are written
     first and the fact is resolved against the written dimensions, so the ids
-    in the fact always match the stored members.  Each table is a new snapshot,
-    so a rerun replaces the warehouse and never appends twice.
+    in the fact always match the stored members.  Each table is a new
+    snapshot, so a rerun replaces the warehouse and never appends twice.
     """
-    airlines, airports, dates = dim_airline(codes), dim_airport(flights), dim_date(flights)
-    fact = fact_flights(flights, airlines, airports, dates)
+    airlines, airports, dates = (materialize(dim_airline(codes)), materialize(dim_airport(flights)),
+                                 materialize(dim_date(flights)))
     key_cols = ["airline_id", "origin_airport_id", "destination_airport_id", "fecha_id"]
-    orphan_rows = fact.where(_any_orphan_key(key_cols)).count()
+    probe = fact_flights(flights, airlines, airports, dates, materialize=False)
+    orphan_rows = probe.where(_any_orphan_key(key_cols)).count()
     if orphan_rows and not allow_orphans:
         broken = constraint_violations(flights, codes).where(F.col("rule") == "orphan_carrier")
         detail = ", ".join(f"{r['subject']} ({r['rows']} rows)" for r in broken.orderBy(F.desc("rows")).limit(10).collect())
@@ -300,16 +309,11 @@ def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, o
     for name, df in (("dim_airline", airlines), ("dim_date", dates), ("dim_airport", airports)):
         paths[name] = write_snapshot(df, f"{out_root}/{name}")
     stored = {n: spark.read.parquet(p) for n, p in paths.items()}
-    fact = fact_flights(flights, stored["dim_airline"], stored["dim_airport"], stored["dim_date"])
+    fact = fact_flights(flights, stored["dim_airline"], stored["dim_airport"], stored["dim_date"], materialize=False)
     paths["fact_flights"] = write_snapshot(fact, f"{out_root}/fact_flights")
-    summary = None
-    for name in ("dim_airline", "dim_date", "dim_airport", "fact_flights"):
-        t = spark.read.parquet(paths[name])
-        orphan = (F.count_if(_any_orphan_key(key_cols)) if name == "fact_flights"
-                  else F.lit(0))
-        part = t.agg(F.count(F.lit(1)).alias("rows"), orphan.cast("long").alias("orphan_rows")).select(
-            F.lit(name).alias("table_name"), "rows", "orphan_rows")
-        summary = part if summary is None else summary.unionByName(part)
+    counts = [(name, spark.read.parquet(paths[name]).count(), orphan_rows if name == "fact_flights" else 0)
+              for name in ("dim_airline", "dim_date", "dim_airport", "fact_flights")]
+    summary = spark.createDataFrame(counts, "table_name string, rows long, orphan_rows long")
     return paths, summary
 
 

@@ -86,7 +86,7 @@ def stream_current_flights(spark: SparkSession, store_root: str, years: list[int
     rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
     if years is not None:
         rows = rows.where(F.col("YEAR").isin(years))  # partition pruning
-    current = bounded_broadcast(_current_triples(spark, store_root, pending, complete_only))
+    current = bounded_broadcast(_current_triples(spark, store_root, pending, complete_only), materialize=pending is not None)
     rows = rows.join(current, ["file_name", "delivered_at", "load"], "left_semi")
     rows = rows.dropDuplicates(["file_name", "delivered_at", "line_no"])
     return rows.select("file_name", "line_no", *[F.col(f.name).cast(f.dataType)
@@ -149,7 +149,8 @@ def apply_stream_batch(batch: DataFrame, batch_id: int, store_root: str, daily:
 def read_daily_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Latest counts of every date with flights, from committed batches only."""
     rows = _read_or_empty(spark, f"{store_root}/daily", T.StructType(DAILY_SCHEMA.fields + [T.StructField("attempt", T.StringType())]))
-    loads = bounded_broadcast(read_ledger(spark, store_root).select(F.col("load").alias("attempt")).distinct())
+    loads = bounded_broadcast(read_ledger(spark, store_root).select(F.col("load").alias("attempt")).distinct(),
+                              materialize=False)
     rows = rows.join(loads, "attempt", "left_semi")
     w = Window.partitionBy("full_date").orderBy(F.desc("seq"))  # one row per batch that touched the date
     latest = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
