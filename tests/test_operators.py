@@ -189,3 +189,12 @@ def test_rank_union_and_members(spark):
     assert [r["k"] for r in rank_by(df, "m", "k").orderBy("rank").collect()] == ["c", "d", "a", "b"]
     u = union_all([df, df])
     assert u.count() == 8 and distinct_members(u, ["k"]).count() == 4
+
+
+def test_reindex_fills_and_orders_labels(spark):
+    from aerolap.operators.reports import reindex
+
+    agg = spark.createDataFrame([("b", 2, 1.5), ("z", 9, 0.0)], "k string, flights long, m double")
+    got = [tuple(r) for r in reindex(agg, "k", ["a", "b", "c"], "order", "label", {"flights": 0})
+           .orderBy("order").select("order", "label", "flights", "m").collect()]
+    assert got == [(1, "a", 0, None), (2, "b", 2, 1.5), (3, "c", 0, None)]
