@@ -88,3 +88,17 @@ def test_merge_deliveries_summary(spark, sf0001, scratch_dir):
     assert {r["file_name"] for r in m} == {r[0] for r in lines.select("file_name").distinct().collect()}
     ingested = deliveries.ingest_flight_files(spark, sf0001, scratch_dir)
     assert sum(r["data_rows"] for r in m) == ingested.count()
+
+
+def test_streamed_daily_counts_equal_batch_counts(spark, sf0001, scratch_dir):
+    from aerolap import streaming
+
+    got = streaming.stream_daily_flight_counts(spark, sf0001, scratch_dir)
+    rows = deliveries.ingest_flight_files(spark, sf0001, scratch_dir)
+    want = rows.groupBy(F.make_date("YEAR", "MONTH", "DAY_OF_MONTH").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("CANCELLED") == 1).alias("cancelled"),
+        F.avg("ARR_DELAY").alias("mean_arr_delay"))
+    key = lambda df: sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in df.collect())
+    assert key(got) == key(want)
+    streamed = streaming.stream_ingest_flight_files(spark, sf0001, scratch_dir)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, rows.collect()))
