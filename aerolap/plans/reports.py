@@ -530,3 +530,97 @@ SELECT *, mean_total_delay - lag(mean_total_delay) OVER (PARTITION BY OP_UNIQUE_
           AS change_from_prior_year
 FROM m
 """
+
+
+def route_block_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against scheduled block times per directed route, from UTC elapsed minutes.
+
+    Over operated 2011-2021 flights with repeated rows (all 31 columns)
+    counted once, and only flights whose elapsed time is known (both zones
+    known, valid clocks).  Per route: flights, mean and exact median elapsed
+    minutes, mean scheduled minutes and mean overrun (actual minus scheduled,
+    over flights where both are known).
+    """
+    from aerolap.plans.flights import with_utc_times
+
+    rows = _distinct_rows(spark, tables_dir).where(F.col("CANCELLED") == 0).select(
+        "YEAR", "MONTH", "DAY_OF_MONTH", "ORIGIN", "DEST", *schemas.CLOCK_COLUMNS)  # keeps generated code small
+    z = lookup_zones(rows, airport_zones(spark, tables_dir)).withColumn(
+        "fecha", flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")))
+    z = with_utc_times(with_utc_times(z, "DEP_TIME", "ARR_TIME"), "CRS_DEP_TIME", "CRS_ARR_TIME", prefix="crs_")
+    known = z.where(F.col("elapsed_minutes").isNotNull())
+    e, sch = F.col("elapsed_minutes").cast("double"), F.col("crs_elapsed_minutes").cast("double")
+    return known.groupBy("ORIGIN", "DEST").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(e).alias("mean_elapsed_minutes"),
+        F.percentile(e, F.lit(0.5)).alias("median_elapsed_minutes"),
+        F.avg(sch).alias("mean_scheduled_minutes"),
+        F.avg(e - sch).alias("mean_overrun_minutes"),
+    )
+
+
+def late_aircraft_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of attributed arrival-delay minutes caused by late aircraft, per scheduled departure hour.
+
+    Over operated 2011-2021 flights with repeated rows (all 31 columns)
+    counted once; the hour comes from the scheduled departure clock (2400 is
+    hour 0, impossible clocks are left out).  Every hour has a row;
+    late_aircraft_share is NULL when no minutes are attributed in that hour.
+    A share that rises through the day shows delays propagating from earlier
+    legs of the same aircraft.
+    """
+    from aerolap.functions import clock_minute
+
+    rows = _distinct_rows(spark, tables_dir).where(F.col("CANCELLED") == 0)
+    hour = F.floor(clock_minute(F.col("CRS_DEP_TIME")) / 60).cast("int")
+    causes = sum((F.coalesce(F.col(c), F.lit(0.0)) for _, c in schemas.CAUSE_COLUMNS), F.lit(0.0))
+    agg = rows.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(causes).alias("attributed_minutes"),
+        F.sum(F.coalesce(F.col("LATE_AIRCRAFT_DELAY"), F.lit(0.0))).alias("late_aircraft_minutes"),
+    ).where(F.col("hour").isNotNull())
+    hours = spark.range(0, 24).select(F.col("id").cast("int").alias("hour"))
+    out = hours.join(F.broadcast(agg), "hour", "left").na.fill(
+        {"flights": 0, "attributed_minutes": 0.0, "late_aircraft_minutes": 0.0})
+    return out.withColumn("late_aircraft_share", F.try_divide(
+        F.col("late_aircraft_minutes"), F.when(F.col("attributed_minutes") != 0, F.col("attributed_minutes"))))
+
+
+_HOUR_SQL = ("CAST(CASE WHEN CAST(trunc(CRS_DEP_TIME) AS BIGINT) >= 0 AND CAST(trunc(CRS_DEP_TIME) AS BIGINT) // 100 <= 24 "
+             "AND CAST(trunc(CRS_DEP_TIME) AS BIGINT) % 100 <= 59 THEN (CAST(trunc(CRS_DEP_TIME) AS BIGINT) // 100) % 24 END "
+             "AS INTEGER)")
+_CAUSES_SUM_SQL = " + ".join(f"coalesce({c}, 0)" for _, c in schemas.CAUSE_COLUMNS)
+LATE_AIRCRAFT_SHARE_BY_HOUR_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM flight_records WHERE YEAR BETWEEN 2011 AND 2021 AND CANCELLED = 0),
+m AS (SELECT {_HOUR_SQL} AS hour, count(*) AS flights, sum({_CAUSES_SUM_SQL}) AS attributed_minutes,
+             sum(coalesce(LATE_AIRCRAFT_DELAY, 0)) AS late_aircraft_minutes FROM r GROUP BY 1)
+SELECT g.hour, coalesce(m.flights, 0) AS flights, coalesce(m.attributed_minutes, 0) AS attributed_minutes,
+       coalesce(m.late_aircraft_minutes, 0) AS late_aircraft_minutes,
+       coalesce(m.late_aircraft_minutes, 0) / nullif(coalesce(m.attributed_minutes, 0), 0) AS late_aircraft_share
+FROM (SELECT CAST(range AS INTEGER) AS hour FROM range(0, 24)) g LEFT JOIN m ON m.hour = g.hour
+"""
+
+
+def _elapsed_sql(dep: str, arr: str) -> str:
+    def clock(c: str) -> str:
+        x = f"CAST(trunc({c}) AS BIGINT)"
+        return f"CASE WHEN {x} >= 0 AND {x} // 100 <= 24 AND {x} % 100 <= 59 THEN ({x} // 100) % 24 * 60 + {x} % 100 END"
+    return f"""list_min([d FOR d IN [date_diff('minute',
+      timezone('UTC', timezone(origin_zone, CAST(fecha AS TIMESTAMP) + to_minutes({clock(dep)}))),
+      timezone('UTC', timezone(dest_zone, CAST(fecha + k AS TIMESTAMP) + to_minutes({clock(arr)}))))
+    FOR k IN [-1, 0, 1]] IF d >= 0])"""
+
+
+ROUTE_BLOCK_TIMES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM flight_records WHERE YEAR BETWEEN 2011 AND 2021 AND CANCELLED = 0),
+z AS (
+  SELECT r.*, make_date(YEAR, MONTH, DAY_OF_MONTH) AS fecha, o.zone AS origin_zone, d.zone AS dest_zone
+  FROM r LEFT JOIN airport_zones o ON o.code = r.ORIGIN LEFT JOIN airport_zones d ON d.code = r.DEST
+),
+e AS (SELECT ORIGIN, DEST, CAST({_elapsed_sql('DEP_TIME', 'ARR_TIME')} AS DOUBLE) AS el,
+             CAST({_elapsed_sql('CRS_DEP_TIME', 'CRS_ARR_TIME')} AS DOUBLE) AS sch FROM z)
+SELECT ORIGIN, DEST, count(*) AS flights, avg(el) AS mean_elapsed_minutes,
+       quantile_cont(el, 0.5) AS median_elapsed_minutes, avg(sch) AS mean_scheduled_minutes,
+       avg(el - sch) AS mean_overrun_minutes
+FROM e WHERE el IS NOT NULL GROUP BY 1, 2
+"""

@@ -65,6 +65,8 @@ CASES = {
     "analysis_table": (tables.analysis_table, tables.ANALYSIS_TABLE_SQL),
     "convert_flights_to_parquet": (tables.convert_flights_to_parquet, tables.CONVERT_FLIGHTS_TO_PARQUET_SQL),
     "load_warehouse": (warehouse.load_warehouse, warehouse.LOAD_WAREHOUSE_SQL),
+    "route_block_times": (reports.route_block_times, reports.ROUTE_BLOCK_TIMES_SQL),
+    "late_aircraft_share_by_hour": (reports.late_aircraft_share_by_hour, reports.LATE_AIRCRAFT_SHARE_BY_HOUR_SQL),
 }
 
 TABLES = ["flight_records", "flight_lines", "airline_codes", "airport_zones"]
