@@ -198,3 +198,11 @@ def test_reindex_fills_and_orders_labels(spark):
     got = [tuple(r) for r in reindex(agg, "k", ["a", "b", "c"], "order", "label", {"flights": 0})
            .orderBy("order").select("order", "label", "flights", "m").collect()]
     assert got == [(1, "a", 0, None), (2, "b", 2, 1.5), (3, "c", 0, None)]
+
+
+def test_read_catalog_by_name_or_query(spark, sf0001):
+    from aerolap.sources.tables import read_catalog
+
+    spark.read.parquet(f"{sf0001}/airport_zones.parquet").createOrReplaceTempView("zones_for_test")
+    assert read_catalog(spark, "zones_for_test").count() == 35
+    assert read_catalog(spark, "SELECT DISTINCT zone FROM zones_for_test").count() == 7
