@@ -76,8 +76,14 @@ def read_current(spark: SparkSession, table_root: str, schema: T.StructType | No
 def publish(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Points catalog table ``name`` at ``path`` (an external Parquet table) and returns it.
 
-    Dropping an external table removes only its catalog entry, never files.
+    Dropping an external table removes only its catalog entry, never files;
+    a managed table of the same name is left alone and reported, since
+    dropping it would delete its data.
     """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind.lower()} table; refusing to replace it")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is not None:
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

@@ -102,3 +102,12 @@ def test_streamed_daily_counts_equal_batch_counts(spark, sf0001, scratch_dir):
     assert key(got) == key(want)
     streamed = streaming.stream_ingest_flight_files(spark, sf0001, scratch_dir)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_publish_leaves_managed_tables_alone(spark, scratch_dir):
+    from aerolap.sources.sinks import publish
+
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_for_test")
+    with pytest.raises(ValueError):
+        publish(spark, "managed_for_test", f"{scratch_dir}/elsewhere")
+    assert spark.table("managed_for_test").count() == 1
