@@ -24,8 +24,8 @@ from aerolap.session import checkpoint_dir
 
 ORDER = 5               # bytes of context at most
 PAD = ORDER + 1
-MOST_NODES = 4_000_000  # of the longest contexts; the rarest are left out beyond it
-MOST_WORDS = 1_000_000  # counts that travel to every task; those of rarer words are joined
+MOST_NODES = 500_000   # of the contexts of each length; the rarest are left out beyond it
+MOST_WORDS = 500_000     # counts that travel to every task; those of rarer words are joined
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +59,7 @@ class ByteModel:
                 break
             order = np.argsort(codes)
             codes, n = codes[order], n[order].astype(np.float64)
+            del order
             contexts, begin = np.unique(codes >> np.uint64(8), return_index=True)
             size = np.diff(np.append(begin, len(codes)))
             share = (2 * n - 1) / (2 * np.repeat(np.add.reduceat(n, begin), size))
@@ -210,7 +211,7 @@ def score_documents(documents: DataFrame, training: DataFrame, most_nodes: int =
     log10 frequencies, each count raised by one) and ``score`` (log10
     probability of the text's bytes under the context model).  NULL is empty
     text; repeated rows are scored each.  All training text is counted.  Of the
-    longest contexts the model keeps the ``most_nodes`` most frequent, and the
+    contexts of a length the model keeps the ``most_nodes`` most frequent, and the
     counts of the ``most_words`` most frequent words are looked up in place;
     those of all others are joined.
     """
