@@ -24,6 +24,7 @@ SPAN = 7          # bytes that a sequence of four symbols may spread over
 PASSAGE = 8       # sequence ends that make one passage
 DECAY = 0.7       # weight of each byte skipped inside a sequence
 PAD = 16          # zero bytes between texts: no passage spans two of them
+BLOCK = 500_000   # bytes scored at a time
 SEQUENCES = 32 ** 4
 
 # Where the first three symbols lie, counted back from the fourth.
@@ -57,7 +58,7 @@ class ToxicityModel:
             data, starts, lengths = padded_bytes(part, PAD)
             best = np.zeros(len(part))
             if (full := lengths > 0).any():
-                best[full] = np.maximum.reduceat(_passages(_ends(data, self.weights)), starts[full])
+                best[full] = np.maximum.reduceat(_scores(data, self.weights), starts[full])
             out.append(best)
         return np.concatenate(out)
 
@@ -88,6 +89,8 @@ def _sequences(data: np.ndarray):
 def _ends(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Summed weight of the sequences that end at each byte."""
     out = np.zeros(len(data), np.float32)
+    if len(data) < SPAN:
+        return out
     for code, decay in _sequences(data):
         found = weights[code]
         found *= np.float32(decay)
@@ -104,6 +107,16 @@ def _passages(ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def _scores(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Score of the passage that begins at each byte."""
+    out = np.empty(len(data), np.float32)
+    for lo in range(0, len(data), BLOCK):
+        first = max(0, lo - SPAN + 1)
+        own = _passages(_ends(data[first:lo + BLOCK + PASSAGE], weights))
+        out[lo:lo + BLOCK] = own[lo - first:lo - first + BLOCK]
+    return out
+
+
 def _features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences of the passages beginning at ``at``: passage, code and weight."""
     window = data[at[:, None] + np.arange(1 - SPAN, PASSAGE)]
@@ -120,24 +133,24 @@ def _features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return rows[keep], codes[keep], weights[keep]
 
 
-def _kernel(rows, codes, weights, n: int, vocabulary: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Kernel values of n passages against the landmarks (dense over their vocabulary)."""
-    at = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
-    known = vocabulary[at] == codes
-    rows, at, weights = rows[known], at[known], weights[known]
-    out = np.zeros((n, len(landmarks)))
-    for lo in range(0, n, 256):
-        mine = (rows >= lo) & (rows < lo + 256)
-        block = np.bincount((rows[mine] - lo) * len(vocabulary) + at[mine], weights[mine],
-                            minlength=256 * len(vocabulary)).reshape(256, -1)
-        out[lo:lo + 256] = (block @ landmarks.T)[:n - lo]
+def _kernel(data: np.ndarray, at: np.ndarray, vocabulary: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Kernel values of the passages at ``at`` against the landmarks (dense over their vocabulary)."""
+    out = np.empty((len(at), len(landmarks)), np.float32)
+    for lo in range(0, len(at), 256):
+        rows, codes, weights = _features(data, at[lo:lo + 256])
+        place = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
+        known = vocabulary[place] == codes
+        block = np.bincount(rows[known] * len(vocabulary) + place[known], weights[known],
+                            minlength=256 * len(vocabulary)).astype(np.float32).reshape(256, -1)
+        out[lo:lo + 256] = (block @ landmarks.T)[:len(at) - lo]
     return out
 
 
 def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30) -> np.ndarray:
     """Linear machine with squared hinge loss and balanced classes, by Newton steps; last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     each = np.where(y > 0, len(y) / 2 / max(1, (y > 0).sum()), len(y) / 2 / max(1, (y < 0).sum())) * cost / len(y)
+    each = each.astype(x.dtype)
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * 1e-3
     ridge[-1, -1] = 1e-9
     active = np.ones(len(y), bool)
@@ -194,7 +207,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = 256, rounds: int
     weights = _contrast(data, starts, lengths, y)
     rng, pool_at, pool_y = np.random.default_rng(seed), [], []
     for _ in range(rounds):
-        scores = _passages(_ends(data, weights))
+        scores = _scores(data, weights)
         best = np.array([s + int(scores[s:s + n].argmax()) for s, n in zip(starts, lengths)])
         clean = np.flatnonzero(y < 0)
         positive = np.unique(np.concatenate([
@@ -207,7 +220,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = 256, rounds: int
         sign = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
         weights = _fit_passages(data, at, sign, landmarks, rng)
     model = ToxicityModel(weights, 1.0, 0.0)
-    scores = _passages(_ends(data, weights))
+    scores = _scores(data, weights)
     margins = np.maximum.reduceat(scores, starts)
     model.slope, model.offset = _curve(margins.astype(float), y)
     return model
@@ -224,12 +237,10 @@ def _peaks(scores: np.ndarray, start: int, length: int, least: float, most: int
 
 def _contrast(data, starts, lengths, y) -> np.ndarray:
     """Log ratio of the shares of toxic and clean texts that hold each unbroken sequence."""
-    s = SYMBOLS[data]
-    code = np.zeros(len(s), np.int32)
-    code[3:] = s[:-3] << 15 | s[1:-2] << 10 | s[2:-1] << 5 | s[3:]
     counts = {1.0: np.zeros(SEQUENCES, np.int32), -1.0: np.zeros(SEQUENCES, np.int32)}
     for start, length, sign in zip(starts, lengths, y):
-        counts[sign][np.unique(code[start:start + length])] += 1
+        s = SYMBOLS[data[start - 3:start + length]]
+        counts[sign][np.unique(s[:-3] << 15 | s[1:-2] << 10 | s[2:-1] << 5 | s[3:])] += 1
     in_toxic, in_clean = counts[1.0], counts[-1.0]
     ratio = np.log((in_toxic + 0.1) / ((y > 0).sum() + 0.2)) - np.log((in_clean + 0.1) / ((y < 0).sum() + 0.2))
     ratio[(in_toxic < 2) | (ratio < 1)] = 0
@@ -239,28 +250,25 @@ def _contrast(data, starts, lengths, y) -> np.ndarray:
 
 def _fit_passages(data, at, sign, landmarks: int, rng) -> np.ndarray:
     """Machine over the landmark features of the passages, collapsed to weights per sequence."""
-    rows, codes, weights = _features(data, at)
-    marks = np.concatenate([rng.permutation(np.flatnonzero(sign > 0))[:landmarks * 3 // 4],
-                            rng.permutation(np.flatnonzero(sign < 0))[:landmarks // 4]])
-    place = np.full(len(at), -1)
-    place[marks] = np.arange(len(marks))
-    own = place[rows] >= 0
-    vocabulary = np.unique(codes[own])
-    dense = np.zeros((len(marks), len(vocabulary)))
-    np.add.at(dense, (place[rows[own]], np.searchsorted(vocabulary, codes[own])), weights[own])
-    gram = dense @ dense.T
+    marks = np.concatenate([rng.permutation(at[sign > 0])[:landmarks * 3 // 4],
+                            rng.permutation(at[sign < 0])[:landmarks // 4]])
+    rows, codes, weights = _features(data, marks)
+    vocabulary, places = np.unique(codes, return_inverse=True)
+    dense = np.zeros((len(marks), len(vocabulary)), np.float32)
+    np.add.at(dense, (rows, places), weights)
+    gram = (dense @ dense.T).astype(np.float64)
     scale = np.trace(gram) / len(marks)
     values, vectors = np.linalg.eigh(gram / scale)
     good = values > 1e-4
     root = vectors[:, good] / np.sqrt(values[good])
-    x = _kernel(rows, codes, weights, len(at), vocabulary, dense) / scale @ root
+    x = _kernel(data, at, vocabulary, dense) @ (root / scale).astype(np.float32)
     w = _machine(x, sign)
     out = np.zeros(SEQUENCES, np.float32)
     out[vocabulary] = dense.T @ (root @ w[:-1]) / scale
     return out
 
 
-def fit(documents: DataFrame, labels: DataFrame, most_per_class: int = 2000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, most_per_class: int = 1500) -> ToxicityModel:
     """Trains on labelled documents: ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``most_per_class`` toxic and twice as many clean documents are used,
