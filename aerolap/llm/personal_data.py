@@ -229,6 +229,8 @@ def train(texts: list[str], most_windows: int = 4000, steps: int = 160, seed: in
 
 def fit(documents: DataFrame, most_documents: int = 3000) -> PersonalDataFinder:
     """Trains on at most ``most_documents`` texts of ``documents`` (doc_id, text) that hold a digit or an @."""
-    rows = (documents.select("doc_id", "text").where(F.col("text").rlike(SIGN))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).collect())
-    return train([r["text"] for r in rows])
+    # Only ids are ranked; the texts of the chosen ones follow.
+    chosen = (documents.where(F.col("text").rlike(SIGN)).select("doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).distinct())
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
+    return train([r["text"] or "" for r in rows])
