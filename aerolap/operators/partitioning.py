@@ -12,7 +12,8 @@ def spread(df: DataFrame) -> DataFrame:
     one or two partitions and CPU-bound expressions (text parsing, time-zone
     conversion) would run in one or two tasks.  Inputs that already have at
     least as many partitions as cores, as any large input does, are left
-    untouched, so this adds no shuffle at scale.
+    untouched, so this adds no shuffle at scale.  Call it on a scan, before any
+    aggregate or join: counting the partitions of those would run them.
     """
     if df.isStreaming:
         return df  # micro-batches are partitioned by the source

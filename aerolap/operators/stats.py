@@ -139,7 +139,7 @@ def histogram(df: DataFrame, measure: str, bins: int = 50) -> DataFrame:
                            F.lit(None).cast("double").alias("bin_end"), F.lit(0).cast("long").alias("flights"))
     width = (hi - lo) / bins
     x = F.col("value")
-    b = F.lit(bins) if hi == lo else F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+    b = F.lit(bins) if hi == lo else F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)) + 1, F.lit(bins))
     counts = vc.groupBy(b.cast("int").alias("bin")).agg(F.sum("cnt").alias("flights"))
     return (
         grid.join(F.broadcast(counts), "bin", "left")
@@ -273,6 +273,7 @@ def chi_square_test(cells: DataFrame, row_key: str, col_key: str, count_name: st
     tail; it is computed from the one-row statistic (two numbers) on the
     driver, or, with ``driver_p_value=False``, by a vectorised UDF.
     """
+    cells = materialize(cells)  # a row per cell, read four times
     o = F.col(count_name).cast("double")
     row_tot = cells.groupBy(row_key).agg(F.sum(count_name).cast("double").alias("_row"))
     col_tot = cells.groupBy(col_key).agg(F.sum(count_name).cast("double").alias("_col"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolap.functions.clocks import clock_minute, local_timestamp, minutes_between
-from aerolap.operators.partitioning import spread
 
 
 def with_utc(df: DataFrame, local: str, zone: str, out: str) -> DataFrame:
@@ -39,7 +38,7 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
     the day before, the flight date and the day after, in the destination
     zone, the arrival is the first instant at or after the departure.  This
     keeps elapsed time in [0, 24h) across zones and midnight.  Conversions are
-    CPU-bound, so a frame with fewer partitions than cores is spread first.
+    CPU-bound: callers that start from a small table spread its scan first.
 
     With ``parity=True`` the arrival is instead the local arrival rolled to
     the next day when its clock is earlier than the departure clock, compared
@@ -48,7 +47,6 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
     """
     p = prefix
     h = f"_{p}utc"
-    df = spread(df)
     if parity:
         dep_local = local_timestamp(F.col(date), clock_minute(F.col(dep_clock)))
         arr_local = local_timestamp(F.col(date), clock_minute(F.col(arr_clock)))

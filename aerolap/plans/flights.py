@@ -19,6 +19,7 @@ from aerolap.operators.cleaning import (
     dedupe_with_counts, drop_invalid_clocks as keep_valid_clocks, filter_operated,
     invalid_clock_rows as rows_with_invalid_clocks,
 )
+from aerolap.operators.partitioning import spread
 from aerolap.operators.joins import lookup_zones
 from aerolap.operators.reports import head_tail
 from aerolap.operators.timezones import with_utc_flight_times
@@ -112,7 +113,7 @@ def with_utc_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock: str =
 
 def flight_utc_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC departure, arrival and elapsed minutes of each operated flight, by airport zone."""
-    df = lookup_zones(_operated_all_years(spark, tables_dir), airport_zones(spark, tables_dir))
+    df = lookup_zones(spread(_operated_all_years(spark, tables_dir)), airport_zones(spark, tables_dir))
     df = with_utc_times(df.withColumn("fecha", _fecha()))
     return df.select("fecha", "ORIGIN", "DEST", "DEP_TIME", "ARR_TIME", "origin_zone", "dest_zone",
                      "dep_utc", "arr_utc", "elapsed_minutes")
@@ -152,7 +153,7 @@ FROM u
 
 def schedule_overrun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual against scheduled UTC elapsed minutes of each operated flight."""
-    df = lookup_zones(_operated_all_years(spark, tables_dir), airport_zones(spark, tables_dir))
+    df = lookup_zones(spread(_operated_all_years(spark, tables_dir)), airport_zones(spark, tables_dir))
     df = df.withColumn("fecha", _fecha())
     df = with_utc_times(df, "DEP_TIME", "ARR_TIME")
     df = with_utc_times(df, "CRS_DEP_TIME", "CRS_ARR_TIME", prefix="crs_")
@@ -231,7 +232,7 @@ def flight_features(spark: SparkSession, tables_dir: str, parity: bool = False)
     missing elapsed time is banded ``Crítico``.  The band then follows the
     UTC elapsed minutes instead of the total delay.
     """
-    f = filter_operated(flight_records(spark, tables_dir))
+    f = spread(filter_operated(flight_records(spark, tables_dir)))
     if parity:
         f = f.withColumns({"ARR_TIME": F.coalesce("ARR_TIME", F.lit(0.0)),
                            "ARR_DELAY": F.coalesce("ARR_DELAY", F.lit(0.0))})

@@ -90,12 +90,13 @@ CARRIER_BOX_STATS_SQL = ANALYSIS_CTE + _box_sql("OP_UNIQUE_CARRIER")
 
 def approx_carrier_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot numbers of total delay per airline from sketch quartiles; whiskers exact for them."""
-    return stats.box_stats(analysis(spark, tables_dir), "OP_UNIQUE_CARRIER", "total_delay", approx=True)
+    a = stats.materialize(analysis(spark, tables_dir).select("OP_UNIQUE_CARRIER", "total_delay"))
+    return stats.box_stats(a, "OP_UNIQUE_CARRIER", "total_delay", approx=True)
 
 
 def top_origin_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact box-plot numbers of total delay for the ten busiest origin airports, with their rank."""
-    a = analysis(spark, tables_dir)
+    a = stats.materialize(analysis(spark, tables_dir).select("ORIGIN", "total_delay"))
     top = top_k_by_count(a, "ORIGIN", 10).select("ORIGIN", "rank")
     top_b = F.broadcast(top)  # at most ten rows
     box = stats.box_stats(a.join(top_b.select("ORIGIN"), "ORIGIN", "left_semi"), "ORIGIN", "total_delay")

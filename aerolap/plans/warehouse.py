@@ -203,13 +203,6 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_violations(flight_records(spark, tables_dir), airline_codes(spark, tables_dir))
 
 
-def _any_orphan_key(key_cols: list[str]) -> F.Column:
-    cond = F.lit(False)
-    for c in key_cols:
-        cond = cond | (F.col(c) == 0)
-    return cond
-
-
 # DuckDB statements of the dimensions and the constraint report.
 _STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _CODES_SQL = f"""
@@ -288,20 +281,21 @@ def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, o
                     allow_orphans: bool = False) -> tuple[dict[str, str], DataFrame]:
     """Builds and writes the star schema; returns table paths and a (table_name, rows, orphan_rows) summary.
 
-    The dimensions are computed once (checkpointed), orphan keys are counted
-    from a pruned pass of the resolved fact before anything is written, and
-    without ``allow_orphans`` the load stops there.  Dimensions are written
+    The dimensions are computed once (checkpointed).  The constraint report runs
+    on every load and is stored beside the tables; it also counts the orphan
+    keys, and without ``allow_orphans`` the load stops if there are any.  Dimensions are written
     first and the fact is resolved against the written dimensions, so the ids
     in the fact always match the stored members.  Each table is a new
     snapshot, so a rerun replaces the warehouse and never appends twice.
     """
     airlines, airports, dates = (materialize(dim_airline(codes)), materialize(dim_airport(flights)),
                                  materialize(dim_date(flights)))
-    key_cols = ["airline_id", "origin_airport_id", "destination_airport_id", "fecha_id"]
-    probe = fact_flights(flights, airlines, airports, dates, materialize=False)
-    orphan_rows = probe.where(_any_orphan_key(key_cols)).count()
+    report = materialize(constraint_violations(flights, codes))
+    # Airports and dates come from the flights themselves, so only carriers can be orphans.
+    broken = report.where(F.col("rule") == "orphan_carrier")
+    orphan_rows = broken.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    write_snapshot(report, f"{out_root}/constraint_report")
     if orphan_rows and not allow_orphans:
-        broken = constraint_violations(flights, codes).where(F.col("rule") == "orphan_carrier")
         detail = ", ".join(f"{r['subject']} ({r['rows']} rows)" for r in broken.orderBy(F.desc("rows")).limit(10).collect())
         raise OrphanKeysError(f"{orphan_rows} fact rows would reference a missing dimension member; "
                               f"carriers without a lookup entry: {detail}")
@@ -333,7 +327,7 @@ def enrich_fact(spark: SparkSession, tables_dir: str, out_root: str | None = Non
     """
     root = f"{out_root or default_output_root(spark)}/warehouse"
     f = flight_records(spark, tables_dir)
-    dates = dim_date(f)
+    dates = materialize(dim_date(f))
     fact = fact_flights(f, dim_airline(airline_codes(spark, tables_dir)), dim_airport(f), dates)
     write_snapshot(recurring_holidays_frame(spark), f"{root}/dim_dias_festivos")
     path = write_snapshot(enriched_fact(fact, dates), f"{root}/fact_flights_enriched")

@@ -3,12 +3,13 @@
 The stream reads line rows as they land and hands each micro-batch to the
 same ledgered store as the batch ingestion (see ``aerolap.plans.deliveries``):
 
-* a version newer than the applied one becomes the file's current version;
-  more lines of the current version (a version may span micro-batches) are
-  added to it; lines of older versions are ignored;
-* a micro-batch is committed by its ledger rows, written last; a replayed
-  batch writes under a new attempt id and readers drop replayed lines by
-  (file_name, delivered_at, line_no), so restarts never double count;
+* the lines of every version are stored, however micro-batches split them, and
+  readers choose each file's newest version;
+* a micro-batch is committed by its ledger rows, written last, under the id of
+  the streaming query and its batch number; a batch that is run again writes
+  under a new attempt id and readers drop repeated lines by
+  (file_name, delivered_at, line_no), so neither a restart nor a new checkpoint
+  over an existing store loses lines or counts them twice;
 * per-day counts are maintained incrementally: each batch recomputes only the
   dates it touched (new rows and rows of superseded versions) and appends
   them, and readers take each date's latest row.
@@ -19,6 +20,7 @@ Progress lives in the query's checkpoint under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -75,9 +77,12 @@ def _current_triples(spark: SparkSession, store_root: str, pending: DataFrame |
 
 
 def stream_current_flights(spark: SparkSession, store_root: str, years: list[int] | None = None,
-                           pending: DataFrame | None = None, complete_only: bool = False) -> DataFrame:
+                           pending: DataFrame | None = None, complete_only: bool = False,
+                           dates: DataFrame | None = None) -> DataFrame:
     """Typed flights of each file's newest version, replayed lines counted once.
 
+    ``years`` and ``dates`` (full_date) limit the rows that are read and shuffled.
+
     While a stream is running, ``complete_only=True`` shows each file's newest
     complete version, so a newer version replaces the older one only once it
     has fully arrived.  After the stream has drained every version is complete
@@ -86,6 +91,8 @@ def stream_current_flights(spark: SparkSession, store_root: str, years: list[int
     rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
     if years is not None:
         rows = rows.where(F.col("YEAR").isin(years))  # partition pruning
+    if dates is not None:
+        rows = rows.join(dates, F.make_date("YEAR", "MONTH", "DAY_OF_MONTH") == dates["full_date"], "left_semi")
     current = bounded_broadcast(_current_triples(spark, store_root, pending, complete_only), materialize=pending is not None)
     rows = rows.join(current, ["file_name", "delivered_at", "load"], "left_semi")
     rows = rows.dropDuplicates(["file_name", "delivered_at", "line_no"])
@@ -102,32 +109,34 @@ def _daily_counts(flights: DataFrame) -> DataFrame:
     )
 
 
+def _load_prefix(spark: SparkSession, batch_id: int) -> str:
+    """Names a batch by its streaming query too: batch numbers start again with a new checkpoint."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{query}-b{batch_id:012d}-"
+
+
 def apply_stream_batch(batch: DataFrame, batch_id: int, store_root: str, daily: bool = False) -> None:
     """Applies one micro-batch of lines to the store; safe to call again for the same batch."""
     spark = batch.sparkSession
-    prefix = f"b{batch_id:012d}-"
+    prefix = _load_prefix(spark, batch_id)
     ledger = read_ledger(spark, store_root)
     if ledger.where(F.col("load").startswith(prefix)).limit(1).count():
         return  # already committed by an earlier attempt
-    applied = ledger.groupBy("file_name").agg(F.max("delivered_at").alias("_applied_at"))
-    offered = batch.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    todo = (offered.join(applied, "file_name", "left")
-            .where(F.col("_applied_at").isNull() | (F.col("delivered_at") >= F.col("_applied_at"))))
-    todo = bounded_broadcast(todo)
-    if todo.count() == 0:
+    if batch.isEmpty():
         return
     load = prefix + uuid.uuid4().hex[:8]
-    classified = classify_lines(batch.join(todo.select("file_name", "delivered_at"),
-                                           ["file_name", "delivered_at"], "left_semi")).persist()
+    classified = classify_lines(batch).persist()
     classified.where(F.col("kind") == "valid").select(
         "file_name", "delivered_at", "line_no", *schemas.FLIGHT_COLUMNS
     ).write.mode("errorifexists").partitionBy("YEAR").parquet(f"{store_root}/flights/load={load}")
     rejected_lines(classified).write.mode("errorifexists").parquet(f"{store_root}/quarantine/load={load}")
     counts = version_counts(classified).persist()
     if daily:
-        superseded = todo.where(F.col("_applied_at").isNotNull() & (F.col("delivered_at") > F.col("_applied_at")))
+        applied = ledger.groupBy("file_name").agg(F.max("delivered_at").alias("_applied_at"))
+        offered = batch.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+        superseded = offered.join(applied, "file_name").where(F.col("delivered_at") > F.col("_applied_at"))
         old_rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA).join(
-            F.broadcast(superseded.select("file_name", F.col("_applied_at").alias("delivered_at"))),
+            bounded_broadcast(superseded.select("file_name", F.col("_applied_at").alias("delivered_at"))),
             ["file_name", "delivered_at"], "left_semi")
         touched = (classified.where(F.col("kind") == "valid").select("YEAR", "MONTH", "DAY_OF_MONTH")
                    .unionByName(old_rows.select("YEAR", "MONTH", "DAY_OF_MONTH")).distinct()
@@ -135,11 +144,12 @@ def apply_stream_batch(batch: DataFrame, batch_id: int, store_root: str, daily:
                            F.col("YEAR").cast("int").alias("YEAR")))
         touched = bounded_broadcast(touched)
         years = [r[0] for r in touched.select("YEAR").distinct().collect()]
-        current = stream_current_flights(spark, store_root, years, counts.withColumn("load", F.lit(load)))
+        current = stream_current_flights(spark, store_root, years, counts.withColumn("load", F.lit(load)),
+                                         dates=touched.select("full_date"))
         daily_rows = _daily_counts(current).join(touched.select("full_date"), "full_date", "right").select(
             "full_date", F.coalesce("flights", F.lit(0)).cast("long").alias("flights"),
             F.coalesce("cancelled", F.lit(0)).cast("long").alias("cancelled"), "mean_arr_delay",
-            F.lit(batch_id).cast("long").alias("seq"))
+            F.lit(time.time_ns()).cast("long").alias("seq"))
         daily_rows.write.mode("errorifexists").parquet(f"{store_root}/daily/attempt={load}")
     counts.write.mode("errorifexists").parquet(f"{store_root}/ledger/load={load}")  # commit
     counts.unpersist()
@@ -203,7 +213,7 @@ def stream_rejected_line_counts(spark: SparkSession, tables_dir: str, out_root:
     lines = read_line_stream(spark, f"{tables_dir.rstrip('/')}/flight_lines*.parquet", tables_dir)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("seq", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+        df.withColumn("seq", F.lit(time.time_ns()).cast("long")).write.mode("append").parquet(
             f"{store}/updates/attempt={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     query = (version_monitor(lines).writeStream.outputMode("update").foreachBatch(write)

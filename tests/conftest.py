@@ -34,10 +34,9 @@ def spark() -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8").config(
-        "spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        "spark.sql.warehouse.dir", f"{scratch}/warehouse").config(
+        "spark.checkpoint.dir", f"{scratch}/checkpoints")
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -179,6 +179,28 @@ def test_csv_files_round_trip(spark, scratch_dir):
     assert out.count() == 3 and dict(out.dtypes)["ARR_DELAY"] == "int"
 
 
+def test_new_checkpoint_over_an_existing_store(spark, scratch_dir):
+    """Lines that arrive after the checkpoint was replaced are stored, and older ones count once."""
+    landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    for i, file in enumerate((ALL_FILES[0], ALL_FILES[2])):
+        lines_frame(spark, [file]).coalesce(1).write.parquet(f"{landing}/part{i}")
+        source = stream.read_line_stream(spark, f"{landing}/part*/*.parquet", landing)
+        stream.run_ingest_stream(spark, source, store, f"{scratch_dir}/checkpoint{i}", daily=True)
+    assert stream.stream_current_flights(spark, store).count() == 8
+    assert sum(r["flights"] for r in stream.read_daily_counts(spark, store).collect()) == 8
+
+
+def test_batch_with_two_versions_keeps_both(spark, scratch_dir):
+    """A batch may end one version and begin the next; readers of complete versions still see all of the first."""
+    first, second = lines_frame(spark, ALL_FILES[:1]), lines_frame(spark, ALL_FILES[1:2])
+    store = f"{scratch_dir}/store"
+    stream.apply_stream_batch(first.where("line_no <= 3"), 0, store)
+    stream.apply_stream_batch(first.where("line_no > 3").unionByName(second.where("line_no = 1")), 1, store)
+    assert stream.stream_current_flights(spark, store, complete_only=True).count() == 6
+    stream.apply_stream_batch(second.where("line_no > 1"), 2, store)
+    assert stream.stream_current_flights(spark, store).count() == 2
+
+
 def test_streamed_line_monitor_matches_batch(spark, sf0001, scratch_dir):
     got = stream.stream_rejected_line_counts(spark, sf0001, scratch_dir)
     want = stream.version_monitor(spark.read.parquet(f"{sf0001}/flight_lines.parquet"))
