@@ -121,6 +121,14 @@ def test_stratified_sample_laws(spark):
     assert all(got[k] <= cand[k] for k in got.index)
 
 
+def test_stratified_sample_of_repeated_rows(spark):
+    """Few different rows, each a thousand times: ties on the hash neither add nor lose rows."""
+    df = spark.range(40_000).selectExpr("cast(2011 + id % 2 as int) AS YEAR", "cast(id % 40 as int) AS a")
+    sample = stratified_sample(df, "YEAR", 2500, seed=3)
+    assert {r[0]: r[1] for r in sample.groupBy("YEAR").count().collect()} == {2011: 2500, 2012: 2500}
+    assert max(r[0] for r in sample.groupBy("YEAR", "a").count().select("count").collect()) == 1000
+
+
 def test_analysis_flights_dedupes_on_thirteen_columns(spark):
     base = {c: None for c in ["MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "OP_UNIQUE_CARRIER", "ORIGIN", "DEST",
                               "DEP_TIME", "ARR_TIME", "DEP_DELAY", "ARR_DELAY", "DIVERTED"]}

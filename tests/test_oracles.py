@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from aerolap.plans import deliveries, flights, reports, statistics, tables, warehouse
+from aerolap.plans import deliveries, flights, reports, statistics, studies, tables, warehouse
 
 CASES = {
     "operated_flights": (flights.operated_flights, flights.OPERATED_FLIGHTS_SQL),
@@ -67,6 +67,10 @@ CASES = {
     "load_warehouse": (warehouse.load_warehouse, warehouse.LOAD_WAREHOUSE_SQL),
     "route_block_times": (reports.route_block_times, reports.ROUTE_BLOCK_TIMES_SQL),
     "late_aircraft_share_by_hour": (reports.late_aircraft_share_by_hour, reports.LATE_AIRCRAFT_SHARE_BY_HOUR_SQL),
+    "delay_study_reports": (studies.delay_study_reports, studies.DELAY_STUDY_REPORTS_SQL),
+    "long_delay_patterns": (studies.long_delay_patterns, studies.LONG_DELAY_PATTERNS_SQL),
+    "airport_congestion": (studies.airport_congestion, studies.AIRPORT_CONGESTION_SQL),
+    "disruption_days": (studies.disruption_days, studies.DISRUPTION_DAYS_SQL),
 }
 
 TABLES = ["flight_records", "flight_lines", "airline_codes", "airport_zones"]
