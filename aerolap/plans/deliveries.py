@@ -20,16 +20,18 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolap import schemas
 from aerolap.operators.joins import bounded_broadcast
+from aerolap.operators.stats import materialize
 from aerolap.sources.delivered_files import (
     classify_lines, newest_version_lines, rejected_lines, typed_flights,
 )
@@ -219,13 +221,58 @@ FROM g
 """
 
 
+def corrections(lines: DataFrame) -> DataFrame:
+    """What each re-delivered file version kept, corrected, removed and added against the one before it.
+
+    Every flight counts as new in its own version and as old in the next one.
+    Equal flights of both are kept; among the rest, those that differ in their
+    arrival delay only are corrected; what then remains was removed or added.
+    """
+    by_time = Window.partitionBy("file_name").orderBy("delivered_at")  # a few versions per file
+    versions = materialize(lines.select("file_name", "delivered_at").distinct().withColumns({
+        "previous_delivered_at": F.lag("delivered_at").over(by_time), "_next": F.lead("delivered_at").over(by_time)}))
+    flights = classify_lines(lines).where(F.col("kind") == "valid").join(
+        bounded_broadcast(versions, materialize=False), ["file_name", "delivered_at"])
+
+    def role(version: str, old: int) -> Column:
+        return F.struct(F.col(version).alias("version"), F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+
+    compared = F.filter(
+        F.array(F.when(F.col("previous_delivered_at").isNotNull(), role("delivered_at", 0)),
+                F.when(F.col("_next").isNotNull(), role("_next", 1))), lambda r: r.isNotNull())
+    rows = flights.select("file_name", *schemas.FLIGHT_COLUMNS, F.inline(compared))
+    delay, known = F.col("ARR_DELAY"), F.col("ARR_DELAY").isNotNull()
+    equal = rows.groupBy("file_name", "version", *schemas.FLIGHT_COLUMNS).agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new")).withColumn("kept", F.least("old", "new"))
+    others = [c for c in schemas.FLIGHT_COLUMNS if c != "ARR_DELAY"]
+    sums = {"_before": delay * F.col("old"), "_after": delay * F.col("new"),
+            "_n_before": F.when(known, F.col("old")), "_n_after": F.when(known, F.col("new"))}
+    alike = equal.groupBy("file_name", "version", *others).agg(
+        F.sum("kept").alias("kept"), F.sum(F.col("old") - F.col("kept")).alias("old"),
+        F.sum(F.col("new") - F.col("kept")).alias("new"), *[F.sum(c).alias(name) for name, c in sums.items()])
+    paired = F.least("old", "new")
+    totals = alike.groupBy("file_name", F.col("version").alias("delivered_at")).agg(
+        F.sum("kept").alias("kept"), F.sum(paired).alias("corrected"), F.sum(F.col("old") - paired).alias("removed"),
+        F.sum(F.col("new") - paired).alias("added"),
+        F.try_divide(F.sum("_before"), F.sum("_n_before")).alias("mean_arr_delay_before"),
+        F.try_divide(F.sum("_after"), F.sum("_n_after")).alias("mean_arr_delay_after"))
+    counts = ["kept", "corrected", "removed", "added"]
+    return (versions.where(F.col("previous_delivered_at").isNotNull()).drop("_next")
+            .join(totals, ["file_name", "delivered_at"], "left").na.fill(0, counts))
+
+
+def delivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of re-delivered monthly files: one row per version that replaced another."""
+    return corrections(flight_lines(spark, tables_dir))
+
+
 def _read_archive_members(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each archive path, yields (archive, member, line_no, line) batches of its CSV members."""
     import pyarrow.fs as pafs
 
     for batch in paths:
         for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
             with fs.open_input_file(inner) as raw, zipfile.ZipFile(raw) as archive:
                 for member in archive.namelist():
                     if not member.lower().endswith(".csv"):

@@ -179,6 +179,31 @@ def test_csv_files_round_trip(spark, scratch_dir):
     assert out.count() == 3 and dict(out.dtypes)["ARR_DELAY"] == "int"
 
 
+def test_malformed_csv_lines_are_set_aside(spark, scratch_dir):
+    from aerolap.sources import csv
+
+    os.makedirs(f"{scratch_dir}/csv")
+    with open(f"{scratch_dir}/csv/ontime.csv", "w", newline="") as fh:
+        fh.write("\n".join(FILE_A_V1) + "\n")
+    got = csv.load_flights_csv(spark, f"{scratch_dir}/csv/*.csv", scratch_dir)
+    assert got.columns == ["file_name", *schemas.ANALYSIS_COLUMNS]
+    assert got.count() == 6 and got.where("DEP_TIME IS NULL OR file_name <> 'ontime.csv'").count() == 0
+    aside = spark.read.parquet(latest_snapshot_path(spark, f"{scratch_dir}/csv_quarantine")).collect()
+    assert len(aside) == 5 and all(r["reason"] and r["file_name"] == "ontime.csv" for r in aside)
+
+
+def test_corrections_between_versions(spark):
+    """Made-up versions: one flight kept, one with a new delay, one gone, two new; then a version without flights."""
+    old = [HEADER, line(), line(arr_delay="5.00"), line(day=7)]
+    new = [HEADER, line(), line(arr_delay="8.00"), line(day=8, arr_delay=""), line(day=9, arr_delay="1.00")]
+    files = [("a.csv", V1, old), ("a.csv", OTHER, new), ("a.csv", V2, [HEADER]), ("b.csv", V1, old)]
+    got = deliveries.corrections(lines_frame(spark, files)).orderBy("delivered_at").collect()
+    counts = [tuple(r[c] for c in ("file_name", "previous_delivered_at", "kept", "corrected", "removed", "added")) for r in got]
+    assert counts == [("a.csv", V1, 1, 1, 1, 2), ("a.csv", OTHER, 0, 0, 4, 0)]
+    assert got[0]["mean_arr_delay_before"] == 29 / 3 and got[0]["mean_arr_delay_after"] == 7
+    assert got[1]["mean_arr_delay_before"] == 7 and got[1]["mean_arr_delay_after"] is None
+
+
 def test_new_checkpoint_over_an_existing_store(spark, scratch_dir):
     """Lines that arrive after the checkpoint was replaced are stored, and older ones count once."""
     landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
