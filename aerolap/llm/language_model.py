@@ -3,9 +3,10 @@
 The model predicts each byte from the longest context that it has seen before.
 If the byte never followed this context, it pays for an escape and asks the next
 shorter context, leaving out the bytes that the longer one would have predicted.
-The context trie comes from counts over the whole training corpus, so a
-document's code length is a sum of table look-ups.  Beside it stands a plain
-word-frequency score as a base line.
+The contexts come from counts over the whole training corpus and stay in stored
+tables, whatever their number: a task looks up the most frequent sequences in
+place, and all others are joined.  Beside it stands a plain word-frequency score
+as a base line.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolap.llm.buffers import padded_bytes, steps
@@ -24,8 +25,9 @@ from aerolap.session import checkpoint_dir
 
 ORDER = 5               # bytes of context at most
 PAD = ORDER + 1
-MOST_NODES = 500_000   # of the contexts of each length; the rarest are left out beyond it
-MOST_WORDS = 500_000     # counts that travel to every task; those of rarer words are joined
+# What travels to every task; rarer sequences and words are joined.
+MOST_SEQUENCES = 1_000_000
+MOST_WORDS = 500_000
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,56 +44,6 @@ def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[n
     return code[inside], np.cumsum(lengths + 1) - lengths - 1
 
 
-class ByteModel:
-    """Log10 probability of every known byte sequence, and the price of an escape from every context."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
-        """``counts``: per length, byte sequences (packed, last byte lowest) and how often they occur."""
-        codes, n = counts.get(1, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-        first = np.ones(256)
-        first[codes.astype(int)] += n
-        self.single = np.log10(first / first.sum())
-        self.known: dict[int, HashTable] = {}
-        self.escape: dict[int, HashTable] = {}
-        for length in sorted(k for k in counts if k > 1):
-            codes, n = counts[length]
-            if not len(codes):
-                break
-            order = np.argsort(codes)
-            codes, n = codes[order], n[order].astype(np.float64)
-            del order
-            contexts, begin = np.unique(codes >> np.uint64(8), return_index=True)
-            size = np.diff(np.append(begin, len(codes)))
-            share = (2 * n - 1) / (2 * np.repeat(np.add.reduceat(n, begin), size))
-            shorter = codes & np.uint64((1 << (8 * (length - 1))) - 1)
-            excluded = np.add.reduceat(10 ** self.log_probability(shorter, length - 1), begin)
-            left = np.clip(1 - np.add.reduceat(share, begin), 1e-12, None)
-            self.known[length] = HashTable(codes, np.log10(share).astype(np.float32))
-            self.escape[length] = HashTable(contexts, np.log10(left / np.clip(1 - excluded, 1e-9, None)).astype(np.float32))
-
-    def log_probability(self, codes: np.ndarray, length: int) -> np.ndarray:
-        """Log10 probability of the last byte of each packed sequence after the others."""
-        out = np.zeros(len(codes))
-        left = slice(None)
-        while length > 1:
-            if length in self.known:
-                value, found = self.known[length].find(codes)
-                missed = np.flatnonzero(~found)
-                out[left] += value
-                left = missed if isinstance(left, slice) else left[missed]
-                codes = codes[missed]
-                out[left] += self.escape[length].find(codes >> np.uint64(8))[0]
-            length -= 1
-            codes = codes & np.uint64((1 << (8 * length)) - 1)
-        out[left] += self.single[codes.astype(np.int64)]
-        return out
-
-    def score(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each whole text, its end included."""
-        codes, begin = _grams(data, starts, lengths)
-        return np.add.reduceat(self.log_probability(codes, ORDER + 1), begin)
-
-
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
@@ -164,7 +116,7 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
 def _stored(df: DataFrame, *partitions: str) -> DataFrame:
     """Writes a table to the shared checkpoint folder and reads it back: compact, and safe from lost executors."""
     path = f"{checkpoint_dir(df.sparkSession)}/counts-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partitions).parquet(path)
+    df.write.parquet(path, partitionBy=list(partitions) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -182,27 +134,87 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("n") >= least) if least else counts.limit(0)
 
 
-def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.select("key", "n").toArrow()
-    return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+def _table(values: DataFrame) -> HashTable:
+    """Look-up table of a frame of keys and their values."""
+    keys, numbers = values.toArrow().columns
+    return HashTable(keys.to_numpy().view(np.uint64), numbers.to_numpy())
+
+
+def _suffix(key: Column, length: int) -> Column:
+    return key.bitwiseAND(F.lit((1 << (8 * length)) - 1))
 
 
-def _sequence_counts(counts: DataFrame, most: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Counts of the byte sequences of every length, each length bounded to its most frequent.
+def _joined(contexts: DataFrame, length: int) -> DataFrame:
+    """Contexts of up to two bytes are few in any corpus, and each is asked for often."""
+    return F.broadcast(contexts) if length <= 3 else contexts
 
-    The longest are counted as they occur.  A shorter context only learns from
-    what the longer ones did not predict (update exclusion): it counts each
-    longer sequence once.
+
+def context_tables(counts: DataFrame) -> dict[int, DataFrame]:
+    """What follows every context, by the length of context and next byte together.
+
+    ``counts`` has the longest byte sequences (``key``, last byte lowest) and how
+    often they occur (``n``).  A shorter context only learns from what the longer
+    ones did not predict (update exclusion): it counts each longer sequence once.
+    Each table has ``context``, ``following`` (probability by next byte) and
+    ``escape`` (log10 price of asking the next shorter context).
     """
-    out = {}
+    levels = {ORDER + 1: counts}
+    for length in range(ORDER, 0, -1):
+        levels[length] = _stored(levels[length + 1].groupBy(_suffix(F.col("key"), length).alias("key"))
+                                 .agg(F.count("*").alias("n")))
+    single = counts.sparkSession.range(256).withColumnRenamed("id", "key").join(levels[1], "key", "left").select(
+        F.col("key").cast("int").alias("byte"), (F.coalesce("n", F.lit(0)) + 1).alias("n"))
+    tables = {1: _stored(single.agg(F.collect_list(F.struct("byte", "n")).alias("bytes"), F.sum("n").alias("total")).select(
+        F.lit(0).cast("bigint").alias("context"),
+        F.expr("map_from_entries(transform(bytes, x -> struct(x.byte, x.n / double(total))))").alias("following"),
+        F.lit(0.0).alias("escape")))}
+    for length in range(2, ORDER + 2):
+        grouped = levels[length].groupBy(F.shiftright("key", 8).alias("context")).agg(
+            F.collect_list(F.struct(_suffix(F.col("key"), 1).cast("int").alias("byte"), "n")).alias("bytes"),
+            F.sum("n").alias("total"))
+        shorter = tables[length - 1].select(F.col("context").alias("shorter"), F.col("following").alias("fallback"))
+        # All that follows a context also follows the shorter one, so its probability there needs no escape.
+        tables[length] = _stored(
+            grouped.withColumn("shorter", _suffix(F.col("context"), length - 2))
+            .join(_joined(shorter, length - 1), "shorter").select(
+                "context",
+                F.expr("map_from_entries(transform(bytes, x -> struct(x.byte, (x.n - 0.5D) / total)))").alias("following"),
+                F.expr("""log10(size(bytes) / (2D * total)
+                          / greatest(1D - aggregate(bytes, 0D, (sum, x) -> sum + fallback[x.byte]), 1e-9D))""").alias("escape")))
+    return tables
+
+
+def known_sequences(tables: dict[int, DataFrame]) -> DataFrame:
+    """Log10 probability (``value``) of the last byte of every longest sequence of the corpus (``key``)."""
+    return tables[ORDER + 1].select("context", F.explode("following").alias("byte", "share")).select(
+        (F.shiftleft("context", 8) + F.col("byte")).alias("key"), F.log10("share").alias("value"))
+
+
+def sequence_probabilities(keys: DataFrame, tables: dict[int, DataFrame]) -> DataFrame:
+    """Log10 probability (``value``) of the last byte of any sequences (``key``) after the others."""
+    out = keys.select("key", F.lit(0.0).alias("value"), F.lit(False).alias("found"))
     for length in range(ORDER + 1, 0, -1):
-        out[length] = _arrays(_most_frequent(counts, most))
-        mask = F.lit((1 << (8 * (length - 1))) - 1)
-        counts = counts.groupBy(F.col("key").bitwiseAND(mask).alias("key")).agg(F.count("*").alias("n"))
-    return out
+        share = F.element_at("following", _suffix(F.col("key"), 1).cast("int"))
+        price = F.when(F.col("found"), 0.0).otherwise(F.coalesce(F.log10(share), "escape", F.lit(0.0)))
+        out = (out.withColumn("context", F.shiftright(_suffix(F.col("key"), length), 8))
+               .join(_joined(tables[length], length), "context", "left")
+               .select("key", (F.col("value") + price).alias("value"), (F.col("found") | share.isNotNull()).alias("found")))
+    return out.select("key", "value")
+
+
+def _occurrences(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key of each text once, the text, and how often the key occurs in it."""
+    order = np.lexsort((keys, texts))
+    keys, texts = keys[order], texts[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]))[:len(keys)])
+    return keys[first], texts[first], np.diff(np.append(first, len(keys)))
 
 
-def score_documents(documents: DataFrame, training: DataFrame, most_nodes: int = MOST_NODES,
+SCORED = ("doc_id bigint, row bigint, kind int, key bigint, times bigint, n_tokens bigint, n_known bigint, "
+          "base double, score double")
+
+
+def score_documents(documents: DataFrame, training: DataFrame, most_sequences: int = MOST_SEQUENCES,
                     most_words: int = MOST_WORDS) -> DataFrame:
     """Scores every row of ``documents`` (doc_id, text) by what ``training`` (text) holds.
 
@@ -210,56 +222,71 @@ def score_documents(documents: DataFrame, training: DataFrame, most_nodes: int =
     the training texts), ``train_tokens``, ``base_score`` (sum of the tokens'
     log10 frequencies, each count raised by one) and ``score`` (log10
     probability of the text's bytes under the context model).  NULL is empty
-    text; repeated rows are scored each.  All training text is counted.  Of the
-    contexts of a length the model keeps the ``most_nodes`` most frequent, and the
-    counts of the ``most_words`` most frequent words are looked up in place;
-    those of all others are joined.
+    text; repeated rows are scored each.  All training text is counted and the
+    model keeps every context.  The ``most_sequences`` most frequent byte
+    sequences and the ``most_words`` most frequent words are looked up in place,
+    all others are joined; the scores do not depend on these numbers.
     """
     counts = _stored(corpus_counts(training), "kind")
     words = counts.where("kind = 0").select("key", "n")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = int(total[0]), int(total[1])
-    model = ByteModel(_sequence_counts(counts.where("kind = 1").select("key", "n"), most_nodes))
-    frequent = HashTable(*_arrays(_most_frequent(words, most_words)))
+    sequences = counts.where("kind = 1").select("key", "n")
+    tables = context_tables(sequences)
+    known = known_sequences(tables)
+    likely = _table(_most_frequent(sequences, most_sequences).select("key").join(known, "key")
+                    .select("key", F.col("value").cast("float")))
+    frequent = _table(_most_frequent(words, most_words))
     floor = float(np.log10(tokens + distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        names = [field.split()[0] for field in SCORED.split(", ")]
+        types = [{"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}[field.split()[1]] for field in SCORED.split(", ")]
+
+        def rows_of(size: int, **columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in zip(names, types)], names)
+
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             ids = batch.column("doc_id")
             at = 0
             for part in steps(batch.column("text")):
                 data, starts, lengths = padded_bytes(part, PAD)
-                keys, texts = word_hashes(data, starts, lengths)
-                n, found = frequent.find(keys)
                 size = len(part)
                 rows = row + np.arange(size)
-                known = np.bincount(texts, found, size).astype(np.int64)
-                base = np.bincount(texts, np.log10(n + 1.0), size)
-                # One row has what is known here; the rest of its words follow, to be joined with their counts.
-                rare, rare_texts = keys[~found], texts[~found]
-                own = rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                blank = np.zeros(len(rare))
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([ids.slice(at, size), ids.slice(at, size).take(pa.array(rare_texts))]),
-                    pa.array(np.append(rows, rows[rare_texts])),
-                    pa.array(np.append(own, rare).view(np.int64)),
-                    pa.array(np.append(np.zeros(size, bool), np.ones(len(rare), bool))),
-                    pa.array(np.append(np.bincount(texts, minlength=size), blank).astype(np.int64)),
-                    pa.array(np.append(known, blank).astype(np.int64)),
-                    pa.array(np.append(base, blank)),
-                    pa.array(np.append(model.score(data, starts, lengths), blank)),
-                ], ["doc_id", "row", "key", "rare", "n_tokens", "n_known", "base", "score"])
+                keys, texts = word_hashes(data, starts, lengths)
+                n, found = frequent.find(keys)
+                codes, _ = _grams(data, starts, lengths)
+                value, likely_found = likely.find(codes)
+                owners = np.repeat(np.arange(size), lengths + 1)
+                # One row has what is known here; the rest of its words and sequences follow, to be joined.
+                yield rows_of(size, doc_id=ids.slice(at, size), row=rows, n_tokens=np.bincount(texts, minlength=size),
+                              n_known=np.bincount(texts, found, size).astype(np.int64),
+                              base=np.bincount(texts, np.log10(n + 1.0), size), score=np.bincount(owners, value, size))
+                for kind, rare, rare_texts in ((0, keys[~found], texts[~found]),
+                                               (1, codes[~likely_found], owners[~likely_found])):
+                    rare, rare_texts, times = _occurrences(rare, rare_texts)
+                    for lo in range(0, len(rare), 100_000):
+                        cut = slice(lo, lo + 100_000)
+                        yield rows_of(len(rare[cut]), row=rows[rare_texts[cut]], kind=np.full(len(rare[cut]), kind),
+                                      key=rare[cut].view(np.int64), times=times[cut])
                 row, at = row + size, at + size
 
-    scored = documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id bigint, row bigint, key bigint, rare boolean, n_tokens bigint, n_known bigint, base double, score double")
-    looked_up = scored.join(words.withColumn("rare", F.lit(True)), ["key", "rare"], "left")
-    summed = looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count("n")).alias("n_known"),
-        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))).alias("base"), F.sum("score").alias("score"))
+    scored = _stored(documents.select("doc_id", "text").mapInArrow(score, SCORED))
+    rare = scored.where("kind is not null").select("row", "kind", "key", "times")
+    new = rare.where("kind = 1").select("key").distinct().join(sequences, "key", "left_anti")
+    values = (words.select(F.lit(0).alias("kind"), "key", F.log10(F.col("n") + 1).alias("value"))
+              .unionByName(known.unionByName(sequence_probabilities(new, tables)).withColumn("kind", F.lit(1))))
+    worth = F.col("times") * F.col("value")
+    joined = rare.join(values, ["kind", "key"], "left").select(
+        "row", F.when(F.expr("kind = 0 and value is not null"), F.col("times")).alias("n_known"),
+        F.when(F.col("kind") == 0, worth).alias("base"), F.when(F.col("kind") == 1, worth).alias("score"))
+    own = scored.where("kind is null").select("row", "doc_id", "n_tokens", "n_known", "base", "score")
+    summed = own.unionByName(joined, allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("base").alias("base"), F.sum("score").alias("score"))
     return summed.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
                          (F.col("base") - F.col("n_tokens") * floor).alias("base_score"), "score")

@@ -146,17 +146,51 @@ def test_word_scores_match_plain_counting(docs):
         assert all(r.score < 0 for r in got)
 
 
-def test_byte_model_is_a_distribution():
-    codes, begin = language_model._grams(*language_model.padded_bytes(pa.array(["abracadabra", "abc", ""]), language_model.PAD))
+def byte_sequences(texts):
+    return language_model._grams(*language_model.padded_bytes(pa.array(texts), language_model.PAD))
+
+
+def test_byte_model_is_a_distribution(spark):
+    codes, begin = byte_sequences(["abracadabra", "abc", ""])
     assert begin.tolist() == [0, 12, 16]
-    longest, n = np.unique(codes, return_counts=True)
-    counts = {language_model.ORDER + 1: (longest, n)}
-    for k in range(language_model.ORDER, 0, -1):
-        counts[k] = np.unique(counts[k + 1][0] & np.uint64((1 << 8 * k) - 1), return_counts=True)
-    model = language_model.ByteModel(counts)
-    for context in codes >> np.uint64(8):
-        following = (context << np.uint64(8)) & np.uint64((1 << 48) - 1) | np.arange(256, dtype=np.uint64)
-        assert (10 ** model.log_probability(following, 6)).sum() == pytest.approx(1, abs=1e-4)
+    counts = spark.createDataFrame([(int(c), n) for c, n in Counter(codes.tolist()).items()], "key bigint, n bigint")
+    tables = language_model.context_tables(counts)
+    contexts = {(c >> 8) for c in codes.tolist()} | {int.from_bytes(b"zzabr"), int.from_bytes(b"zzzzz")}
+    asked = spark.createDataFrame([((c << 8) + b,) for c in contexts for b in range(256)], "key bigint")
+    totals = (language_model.sequence_probabilities(asked, tables).groupBy(F.shiftright("key", 8))
+              .agg(F.sum(F.pow(F.lit(10.0), "value")).alias("p"), F.count("*").alias("n")).collect())
+    assert len(totals) == len(contexts) and all(r.n == 256 and r.p == pytest.approx(1, abs=1e-6) for r in totals)
+
+
+def test_byte_scores_use_every_sequence(docs):
+    training = docs.where(F.coalesce(F.col("doc_id") % 3, F.lit(0)) != 1)
+    counts = {6: Counter(byte_sequences([r.text for r in training.collect()])[0].tolist())}
+    for k in range(5, 0, -1):
+        counts[k] = Counter(c % 256 ** k for c in counts[k + 1])
+    after: dict[tuple, dict] = {}
+    for k in counts:
+        for c, n in counts[k].items():
+            after.setdefault((k, c >> 8), {})[c & 255] = n
+
+    def probability(code, k=6):
+        if k == 1:
+            return (counts[1][code] + 1) / (sum(counts[1].values()) + 256)
+        following = after.get((k, code >> 8))
+        if following and code & 255 in following:
+            return (following[code & 255] - 0.5) / sum(following.values())
+        shorter = probability(code % 256 ** (k - 1), k - 1)
+        if not following:
+            return shorter
+        if (k, code >> 8) not in escapes:
+            seen = sum(probability(((code >> 8 << 8) + b) % 256 ** (k - 1), k - 1) for b in following)
+            escapes[k, code >> 8] = len(following) / 2 / sum(following.values()) / (1 - seen)
+        return shorter * escapes[k, code >> 8]
+
+    escapes: dict[tuple, float] = {}
+    want = sorted(sum(math.log10(probability(c)) for c in byte_sequences([r.text])[0].tolist()) for r in docs.collect())
+    for most in (5, 1_000_000):
+        got = sorted(r.score for r in language_model.score_documents(docs, training, most_sequences=most).collect())
+        assert got == pytest.approx(want, rel=1e-5)
 
 
 def test_packing_round_trip(docs):
