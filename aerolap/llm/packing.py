@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolap.session import ensure_checkpoint_dir
@@ -81,12 +81,14 @@ class WordTokenizer:
         return flat, np.diff(np.append(0, ends)[edges])
 
 
-def document_pieces(documents: DataFrame, tokenizer_file: str, most: int = 2048, end_id: int = 0) -> DataFrame:
+def document_pieces(documents: DataFrame, tokenizer_file: str, most: int = 2048, end_id: int = 0,
+                    place: Column | None = None) -> DataFrame:
     """Tokenises ``documents`` (doc_id, text) and cuts those of over ``most`` tokens.
 
     Each document ends with ``end_id``, so an empty or NULL text is one token
     long.  Returns per piece its document, number, start in the document's ids,
-    length, and a CRC-32 of its ids as little-endian 32-bit integers.
+    length, a CRC-32 of its ids as little-endian 32-bit integers, and the
+    document's ``place``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer_file)
@@ -95,18 +97,19 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, most: int = 2048,
                 part = batch.slice(at, 500)
                 ids, counts = words.ids(part.column("text"))
                 rows, begin = [], 0
-                for doc_id, n in zip(part.column("doc_id").to_pylist(), counts.tolist()):
+                for doc_id, at_place, n in zip(part.column("doc_id").to_pylist(), part.column("place").to_pylist(), counts.tolist()):
                     own = np.append(ids[begin:begin + n], np.uint32(end_id)).astype("<u4")
                     begin += n
-                    rows += [(doc_id, i, s, min(most, n + 1 - s), zlib.crc32(own[s:s + most]))
+                    rows += [(doc_id, i, s, min(most, n + 1 - s), zlib.crc32(own[s:s + most]), at_place)
                              for i, s in enumerate(range(0, n + 1, most))]
-                doc, piece, start, length, crc = zip(*rows)
+                doc, piece, start, length, crc, places = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                     pa.array(length, pa.int64()), pa.array(crc, pa.int64()), pa.array(places, pa.int64())],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
+    place = F.lit(None) if place is None else place
+    return documents.select("doc_id", "text", place.cast("bigint").alias("place")).mapInArrow(cut, PIECES + ", place bigint")
 
 
 def pack_lengths(lengths: list[int], size: int, tries: int = 400) -> list[list[int]]:
@@ -187,7 +190,7 @@ def _exchange(source: int, target: int, given: tuple, back, bins, fill, lengths)
 
 
 def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
-         share: int = 20_000) -> DataFrame:
+         share: int = 20_000, place: Column | None = None) -> DataFrame:
     """Places every piece of ``documents`` (doc_id, text) in a sequence of at most ``size`` tokens.
 
     Adds to the pieces ``sequence_id`` and ``offset``, the piece's place there;
@@ -195,23 +198,38 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
     shares of about ``share``, each packed by one task, so no task's work grows
     with the input; a share wastes less than one sequence more than packing all
     at once would.  Rows that repeat are packed as often as they occur.
+
+    With ``place``, the number of each row in an order of training, a share is a
+    stretch of this order instead, and ``sequence_id`` ascends along it.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    pieces = document_pieces(documents, tokenizer_file, size, end_id).checkpoint()
-    shares = max(1, -(-pieces.count() // share))
+    pieces = document_pieces(documents, tokenizer_file, size, end_id, place).checkpoint()
+    ordered = place is not None
 
-    def place(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", "length", "ids_crc32")])
+    def fill(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("place", "doc_id", "piece", "start", "length", "ids_crc32")])
         lengths = table["length"].to_pylist()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         base = table["share"][0].as_py() << 32
-        for k, members in enumerate(pack_lengths(lengths, size)):
+        bins = pack_lengths(lengths, size)
+        if ordered:
+            bins.sort(key=lambda members: sum(members) / len(members))
+        for k, members in enumerate(bins):
             at = 0
             for i in members:
                 sequence[i], offset[i] = base + k, at
                 at += lengths[i]
-        return table.drop_columns("share").append_column("sequence_id", pa.array(sequence)).append_column(
+        return table.drop_columns(["share", "place"]).append_column("sequence_id", pa.array(sequence)).append_column(
             "offset", pa.array(offset))
 
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)))
-    return dealt.groupBy("share").applyInArrow(place, PIECES + ", sequence_id bigint, offset bigint")
+    if ordered:
+        # Short runs of the order are counted and strung together, so no task numbers all pieces.
+        run = F.floor(F.col("place") / max(1, share // 20)).alias("run")
+        before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+        begins = pieces.groupBy(run).agg(F.count("*").alias("held")).select(
+            "run", F.floor(F.coalesce(F.sum("held").over(before), F.lit(0)) / share).alias("share"))
+        dealt = pieces.select("*", run).join(begins, "run").drop("run")
+    else:
+        shares = max(1, -(-pieces.count() // share))
+        dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)))
+    return dealt.groupBy("share").applyInArrow(fill, PIECES + ", sequence_id bigint, offset bigint")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerolap.llm import (conversations, language_model, languages, mixing, neighbours, packing, personal_data, phrases,
                          simhash, toxicity)
 from aerolap.llm.components import connected_components
@@ -215,6 +216,14 @@ def test_packing_round_trip(docs):
         assert sum(n for _, n in places) <= 100
 
 
+def test_sequences_follow_the_written_order(spark, scratch_dir):
+    ids = random.Random(9).sample(range(1000), 24)
+    rows = spark.createDataFrame([(at, i, "a " * 1500) for at, i in enumerate(ids)], "at int, doc_id bigint, text string")
+    rows.repartitionByRange(3, "at").sortWithinPartitions("at").drop("at").write.parquet(f"{scratch_dir}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "")
+    assert [r.doc_id for r in packed.orderBy("sequence_id").collect()] == ids
+
+
 def test_local_search_fills_bins():
     rng = random.Random(3)
     lengths = [rng.randint(1, 60) for _ in range(400)]
