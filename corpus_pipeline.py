@@ -27,12 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the smallest id.
 
-    Texts without a word tell nothing about each other, so they all stay.  Rows
-    that share an id and their text count as one; among different texts with one
-    id, those of different groups all stay.
+    Texts without a word, NULL among them, are copies of each other.  Rows that
+    share an id and their text count as one; among different texts with one id,
+    those of different groups all stay.
     """
-    word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return simhash.keep_first(docs.where(word)).unionByName(docs.where(~word))
+    return simhash.keep_first(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

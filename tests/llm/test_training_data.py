@@ -88,6 +88,11 @@ def test_near_duplicate_groups(docs):
     assert len(ids) == len(set(ids)) == len(set(group.values()) | {None})
 
 
+def test_one_text_without_a_word_stays(spark, docs):
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert [r.doc_id for r in kept.where("coalesce(trim(text), '') in ('', '\\n')").collect()] == [300]
+
+
 def test_fingerprint_of_few_words():
     import xxhash
 
@@ -148,7 +153,7 @@ def test_word_scores_match_plain_counting(docs):
 
 
 def byte_sequences(texts):
-    return language_model._grams(*language_model.padded_bytes(pa.array(texts), language_model.PAD))
+    return language_model._grams(*language_model.padded_bytes(pa.array(texts, pa.string()), language_model.PAD))
 
 
 def test_byte_model_is_a_distribution(spark):
