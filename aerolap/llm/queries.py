@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolap.llm import (conversations, language_model, languages, mixing, neighbours, packing, personal_data, phrases,
-                         simhash, toxicity)
+from aerolap.llm import (conversations, fill_in_middle, language_model, languages, mixing, neighbours, packing,
+                         personal_data, phrases, simhash, toxicity, url_filter, whitening)
 from aerolap.sources.tables import read_table
 
 
@@ -100,3 +100,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", "text").select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), model.predict(F.col("text")).alias("found"))
         .select("doc_id", "held_out", "found.*"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example or plain text: its cuts, and digests of the result and of the way back."""
+    examples = fill_in_middle.rearrange(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return examples.select(
+        "document.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the URL of every page, by rules and by what labelled texts its host shows."""
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")).where(F.col("bad").isNotNull())
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    judged = url_filter.judge(read_table(spark, tables_dir, "pages"), "html", documents, ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "bad_share", "least_bad_share")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, each in a row of its own."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    white = whitening.whiten(vectors, whitening.fixed_point(F.col("embedding"), 1024, 100_000), components=8)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return white.select("vector.vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
