@@ -118,9 +118,9 @@ BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on the URL of every page, by rules and by what labelled texts its host shows."""
     labels = read_table(spark, tables_dir, "labels").select(
-        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")).where(F.col("bad").isNotNull())
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    judged = url_filter.judge(read_table(spark, tables_dir, "pages"), "html", documents, ALLOWED_URLS, BLOCKED_URLS)
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    judged = url_filter.judge(read_table(spark, tables_dir, "pages"), "html", read_table(spark, tables_dir, "documents"), labels,
+                              ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("page.page_id", "host", "path", "rule", "verdict", "bad_share", "least_bad_share")
 
 

@@ -56,22 +56,25 @@ def _levels(site: Column) -> tuple[Column, Column]:
     return F.when(number, site).otherwise(domain), F.when(number, "").otherwise(suffix)
 
 
-def outcomes(pages: DataFrame, html: Column, documents: DataFrame) -> DataFrame:
+def outcomes(pages: DataFrame, html: Column, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Pages whose text is known from labelled documents, and whether it is bad.
 
-    ``pages`` has page_id and site, ``documents`` text and ``bad`` (true or false).
-    Texts are compared by their lines of at least LEAST_LINE characters; a page is
-    bad if, over its known lines, more than half of the documents that hold them are.
-    Returns page_id, site and ``bad``; rows that share both count as one page.
+    ``pages`` has page_id and site, ``documents`` doc_id and text, ``labels`` doc_id and
+    ``bad`` (true or false; NULL doesn't count).  Texts are compared by their lines of
+    at least LEAST_LINE characters; a page is bad if, over its known lines, more than
+    half of the documents that hold them are.  Returns page_id, site and ``bad``; rows
+    that share both count as one page.
     """
     def lines(text: Column) -> Column:
         long = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: F.length(line) >= LEAST_LINE)
-        return F.explode(F.array_distinct(F.transform(long, lambda line: F.xxhash64(line))))
+        return F.array_distinct(F.transform(long, lambda line: F.xxhash64(line)))
 
     plain = F.regexp_replace(html, "(?s)<(script|style)\\b.*?</\\1>|<[^>]*>", "\n")
-    shown = pages.select("page_id", "site", lines(plain).alias("line"))
-    known = documents.select(F.col("bad").cast("double").alias("bad"), lines(F.col("text")).alias("line")).groupBy("line").agg(
-        F.avg("bad").alias("bad"))
+    shown = pages.select("page_id", "site", F.explode(lines(plain)).alias("line"))
+    marked = labels.where(F.col("bad").isNotNull()).select("doc_id", F.col("bad").cast("double").alias("bad"))
+    # Only the lines' hashes meet the labels, never whole texts.
+    known = (documents.select("doc_id", lines(F.col("text")).alias("lines")).join(marked, "doc_id")
+             .select("bad", F.explode("lines").alias("line")).groupBy("line").agg(F.avg("bad").alias("bad")))
     frequency = shown.groupBy("line").agg(F.count(F.lit(1)).alias("rows"))
     found = look_up(shown, materialize(known.join(frequency, "line")), "line", F.col("page_id"))
     return found.groupBy("page_id", "site").agg((F.avg("bad") > 0.5).alias("bad"))
@@ -115,14 +118,15 @@ def reputations(hosts: DataFrame) -> DataFrame:
     return _posterior(below(hosts, below(domains, suffixes, "suffix", "domain"), "domain", "site"))
 
 
-def judge(pages: DataFrame, html: str, documents: DataFrame, allow: Sequence[str] = (), block: Sequence[str] = (),
-          most_bad: float = 0.5, deviations: float = 1.645) -> DataFrame:
+def judge(pages: DataFrame, html: str, documents: DataFrame, labels: DataFrame, allow: Sequence[str] = (),
+          block: Sequence[str] = (), most_bad: float = 0.5, deviations: float = 1.645) -> DataFrame:
     """Allows or blocks every page of ``pages`` (page_id, url and the column ``html``).
 
     The longest fitting rule of ``allow`` and ``block`` decides.  Where none fits, the
     page is blocked if its host's share of bad pages exceeds ``most_bad`` even when
     lowered by so many standard ``deviations`` of its posterior distribution.
-    ``documents`` are labelled texts (``outcomes``).  Without any, hosts are allowed.
+    ``documents`` and their ``labels`` tell which pages are bad (``outcomes``).  Without
+    any, hosts are allowed.
 
     Returns one row per row: ``page`` (all its columns), ``host``, ``path``, ``rule``,
     ``bad_share``, ``least_bad_share`` (the bound) and ``verdict``.
@@ -130,7 +134,8 @@ def judge(pages: DataFrame, html: str, documents: DataFrame, allow: Sequence[str
     host, path = split_url(F.col("page.url"))
     rows = pages.select(F.struct("*").alias("page")).select("page", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("site", _site(F.col("host")))
-    labelled = outcomes(rows.select("page.page_id", "site", F.col(f"page.{html}").alias("html")), F.col("html"), documents)
+    labelled = outcomes(rows.select("page.page_id", "site", F.col(f"page.{html}").alias("html")), F.col("html"),
+                        documents, labels)
     counts = labelled.groupBy("site").agg(F.count(F.lit(1)).alias("labelled"), F.count_if("bad").alias("bad"))
     hosts = rows.groupBy("site").agg(F.count(F.lit(1)).alias("rows")).join(counts, "site", "left").na.fill(0)
     known = reputations(materialize(hosts))

@@ -53,10 +53,12 @@ def _added_up(vectors: DataFrame, column: str, number: str, part) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(total))), pa.array(list(total))], ["line", "entries"])
 
-    lines = vectors.select(column, "weight").mapInArrow(add, f"line bigint, entries array<{number}>")
-    sums = (lines.select("line", F.posexplode("entries")).groupBy("line", "pos").agg(F.sum("col").alias("sum"))
-            .orderBy("line", "pos").toArrow())
-    return sums["sum"].to_numpy().reshape(len(np.unique(sums["line"].to_numpy())), -1)
+    def merge(parts: pa.Table) -> pa.Table:
+        return pa.table({"line": parts["line"][:1], "entries": [_matrix(parts["entries"].combine_chunks()).sum(0)]})
+
+    schema = f"line bigint, entries array<{number}>"
+    lines = vectors.select(column, "weight").mapInArrow(add, schema)
+    return _matrix(lines.groupBy("line").applyInArrow(merge, schema).orderBy("line").toArrow()["entries"].combine_chunks())
 
 
 def moments(vectors: DataFrame, column: str, number: str) -> Moments:

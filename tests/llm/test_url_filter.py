@@ -48,7 +48,9 @@ def test_registered_domains(spark):
 def test_hosts_that_show_bad_texts_are_blocked(spark):
     rng = random.Random(6)
     good, bad = [line(rng) for _ in range(40)], [line(rng) for _ in range(40)]
-    documents = spark.createDataFrame([(t, False) for t in good] + [(t + "\n" + good[0][:20], True) for t in bad], "text string, bad boolean")
+    texts = [(t, False) for t in good] + [(t + "\n" + good[0][:20], True) for t in bad] + [(None, True), (bad[0], None)]
+    documents = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, b) for i, (_, b) in enumerate(texts)], "doc_id bigint, bad boolean")
     pages, every = [], iter(range(10_000))
     for host, share, n in (("spam.evil.com", 0.95, 300), ("new.evil.com", 1.0, 1), ("fine.good.com", 0.03, 60), ("one.good.com", 1.0, 1),
                            *((f"h{i}.evil.com", 0.95, 20) for i in range(8)), *((f"h{i}.good.com", 0.03, 20) for i in range(8))):
@@ -57,7 +59,7 @@ def test_hosts_that_show_bad_texts_are_blocked(spark):
             pages.append((next(every), f"http://{host}/p", f"<p>{text}</p><script>x('</p>')</script><p>{line(rng)}", "a", "b"))
     pages += [(next(every), "http://unseen.evil.com/", None, None, None), (next(every), None, "", None, None),
               (None, "http://fine.good.com/ok", f"<p>{good[1]}", None, None)]
-    got = url_filter.judge(spark.createDataFrame(pages, PAGES), "html", documents, allow=["h1.evil.com/"], block=["h1.good.com/"])
+    got = url_filter.judge(spark.createDataFrame(pages, PAGES), "html", documents, labels, allow=["h1.evil.com/"], block=["h1.good.com/"])
     rows = got.select("page.url", "host", "verdict", "bad_share").collect()
     assert len(rows) == len(pages)
     verdicts = {r.host: r.verdict for r in rows}
@@ -70,9 +72,9 @@ def test_hosts_that_show_bad_texts_are_blocked(spark):
 
 
 def test_without_labelled_texts_and_on_empty_tables(spark, scratch_dir):
-    nothing = spark.createDataFrame([], "text string, bad boolean")
+    nothing = spark.createDataFrame([], "doc_id bigint, text string, bad boolean")
     pages = spark.createDataFrame([(1, "http://a.com/x", "<p>text", None, None)] * 2, PAGES)
-    assert [r.verdict for r in url_filter.judge(pages, "html", nothing).collect()] == ["allow"] * 2
+    assert [r.verdict for r in url_filter.judge(pages, "html", nothing, nothing).collect()] == ["allow"] * 2
     for name, schema in (("pages", "page_id bigint, url string, html string"), ("documents", "doc_id bigint, text string"),
                          ("labels", "doc_id bigint, quality int, toxic int")):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
