@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from aerolap.session import ensure_checkpoint_dir
 
+NEAR = 256       # bins with most room, which a step tries before all others
+PATIENCE = 1000  # steps without a bin emptied that end the search
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 # Distinct words whose ids a task keeps; beyond it starts anew, so memory stays bounded.
@@ -29,7 +32,8 @@ WORDS_KEPT = 500_000
 
 # Text in which a word's ids can depend on what follows it: special tokens, and the Greek final sigma.
 CONTEXT = "<\\||\u03a3"
-BEFORE_PUNCTUATION = r"([\pL\pN])([!-/:-@\[-`{-~])"
+# An ASCII letter or digit always ends its token before ASCII punctuation; others may be taken apart into signs.
+BEFORE_PUNCTUATION = r"([A-Za-z0-9])([!-/:-@\[-`{-~])"
 
 
 class WordTokenizer:
@@ -112,81 +116,93 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, most: int = 2048,
     return documents.select("doc_id", "text", place.cast("bigint").alias("place")).mapInArrow(cut, PIECES + ", place bigint")
 
 
-def pack_lengths(lengths: list[int], size: int, tries: int = 400) -> list[list[int]]:
+def pack_lengths(lengths: Sequence[int], size: int) -> list[list[int]]:
     """Packs positions of ``lengths`` into as few bins of ``size`` as the search finds.
 
-    Best fit, longest first; then pieces of the least filled bin are moved into
-    others, or exchanged one for one or two for one, whenever that raises the
-    sum of squared fills.  Every such step brings the bin closer to empty.
+    Best fit, longest first, makes a start.  Then pieces of an underfull bin, least
+    filled first, move into others, or are exchanged one for one or two for one,
+    whenever that raises the sum of squared fills: some bins fill up, others empty.  The search ends once there are no more bins than the
+    pieces need, when no bin offers such a step, or after PATIENCE steps in vain.
     """
-    order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
-    bins: list[list[int]] = []
+    length = np.asarray(lengths, np.int64)
+    place, fill = _best_fit(length, size)
+    members = [set() for _ in fill]
+    for i, b in enumerate(place.tolist()):
+        members[b].add(i)
+    left, least = len(fill), -(-int(length.sum()) // size)
+    resisted, patience = np.zeros(len(fill), bool), PATIENCE
+    while left > least and patience:
+        free = np.where(resisted | (fill == 0), 0, size - fill)
+        source = int(free.argmax())
+        if not free[source]:
+            break
+        patience -= 1
+        step = _best_step(source, members[source], place, fill, length, size)
+        if step is None:
+            resisted[source] = True
+            continue
+        target, given, back = step
+        for i, a, b in [*((i, source, target) for i in given), *((i, target, source) for i in back)]:
+            members[a].remove(i)
+            members[b].add(i)
+            place[i] = b
+            fill[a] -= length[i]
+            fill[b] += length[i]
+        resisted[[source, target]] = False
+        if not members[source]:
+            left, patience, resisted[:] = left - 1, PATIENCE, False
+    return [sorted(b) for b in members if b]
+
+
+def _best_fit(length: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bin of each piece, and the bins' fills, when each goes where it leaves least room, longest first."""
+    place, fill = np.zeros(len(length), np.int64), []
     room: list[tuple[int, int]] = []  # (space left, bin), ascending
-    for i in order:
-        at = bisect_left(room, (lengths[i], -1))
+    for i in np.argsort(-length, kind="stable").tolist():
+        n = int(length[i])
+        at = bisect_left(room, (n, -1))
         if at < len(room):
             space, b = room.pop(at)
         else:
-            space, b = size, len(bins)
-            bins.append([])
-        bins[b].append(i)
-        if space > lengths[i]:
-            insort(room, (space - lengths[i], b))
-    return _search(bins, lengths, size, tries)
-
-
-def _search(bins: list[list[int]], lengths: list[int], size: int, tries: int) -> list[list[int]]:
-    """Empties underfull bins one by one, least filled first, until one resists."""
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    under = sorted((b for b in range(len(bins)) if fill[b] < size), key=lambda b: (fill[b], b))
-    while len(under) > 1 and sum(size - fill[b] for b in under[1:]) >= fill[under[0]]:
-        source = under[0]
-        others = under[1:]
-        for _ in range(tries):
-            if not bins[source] or not _improve(source, others, bins, fill, lengths, size):
-                break
-        if bins[source]:
-            break
-        under = sorted((b for b in others if fill[b] < size), key=lambda b: (fill[b], b))
-    return [b for b in bins if b]
-
-
-def _improve(source: int, others: list[int], bins, fill, lengths, size: int) -> bool:
-    """One step that shifts weight out of ``source`` into a fuller bin: the one that fills it best."""
-    own = sorted(bins[source], key=lambda i: lengths[i])
-    pairs = [(lengths[a] + lengths[b], (a, b)) for k, a in enumerate(own[:40]) for b in own[k + 1:40]]
-    giving = sorted([(lengths[i], (i,)) for i in own] + pairs)
-    weights = [g[0] for g in giving]
-    best = (0, None)
-    for target in others:
-        space = size - fill[target]
-        if not space:
-            continue
-        for back in (None, *bins[target]):
-            returned = 0 if back is None else lengths[back]
-            at = bisect_left(weights, space + returned + 1) - 1
-            if at < 0 or (gain := weights[at] - returned) <= 0:
-                continue
-            squares = (fill[target] + gain) ** 2 + (fill[source] - gain) ** 2 - fill[target] ** 2 - fill[source] ** 2
-            if squares > best[0]:
-                best = (squares, (target, giving[at][1], back))
-                if gain == space:
-                    return _exchange(source, *best[1], bins, fill, lengths)
-    return best[1] is not None and _exchange(source, *best[1], bins, fill, lengths)
-
-
-def _exchange(source: int, target: int, given: tuple, back, bins, fill, lengths) -> bool:
-    for i in given:
-        bins[source].remove(i)
-        bins[target].append(i)
-    gain = sum(lengths[i] for i in given)
-    if back is not None:
-        bins[target].remove(back)
-        bins[source].append(back)
-        gain -= lengths[back]
-    fill[source] -= gain
-    fill[target] += gain
-    return True
+            space, b = size, len(fill)
+            fill.append(0)
+        fill[b] += n
+        place[i] = b
+        if space > n:
+            insort(room, (space - n, b))
+    return place, np.array(fill, np.int64)
+
+
+def _best_step(source: int, own: set[int], place: np.ndarray, fill: np.ndarray, length: np.ndarray, size: int):
+    """The step out of ``source`` that raises the squared fills most: (target, pieces given, pieces taken back)."""
+    pieces = np.array(sorted(own))
+    pieces = pieces[np.argsort(length[pieces], kind="stable")]
+    some = pieces[np.arange(min(len(pieces), 32)) * len(pieces) // min(len(pieces), 32)]
+    first, second = np.triu_indices(len(some), 1)
+    giving = np.concatenate([np.stack([pieces, np.full(len(pieces), -1)], 1), np.stack([some[first], some[second]], 1)])
+    weights = length[giving[:, 0]] + np.where(giving[:, 1] < 0, 0, length[giving[:, 1]])
+    order = np.argsort(weights, kind="stable")
+    giving, weights = giving[order], weights[order]
+
+    free = np.where(fill == 0, 0, size - fill)
+    free[source] = 0
+    for most in (NEAR, len(fill)):
+        bins = np.argpartition(-free, most)[:most] if most < len(fill) else np.arange(len(fill))
+        bins = bins[free[bins] > 0]
+        # Each of these bins may take pieces into its room, or return one of its own to make more.
+        near = np.zeros(len(fill), bool)
+        near[bins] = True
+        back = np.flatnonzero(near[place])
+        target = np.concatenate([bins, place[back]])
+        returned = np.concatenate([np.zeros(len(bins), np.int64), length[back]])
+        at = np.searchsorted(weights, free[target] + returned, "right") - 1
+        gain = np.where(at < 0, 0, np.maximum(weights[at] - returned, 0))
+        raised = gain * (fill[target] + gain - fill[source])
+        if len(raised) and raised[k := int(raised.argmax())] > 0:
+            given = tuple(i for i in giving[at[k]].tolist() if i >= 0)
+            return int(target[k]), given, (int(back[k - len(bins)]),) if k >= len(bins) else ()
+        if most >= len(fill):
+            return None
 
 
 def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from aerolap.llm.buffers import padded_bytes, steps
 
 LEVELS = 2      # phrases of phrases: about ten bytes each
-SAMPLE = 64     # names in a fingerprint
+SAMPLE = 64     # names in a fingerprint, at least, if the text has as many
+ONE_IN = 16     # long texts keep this share of their names, so short passages leave some
 STEP = 500_000  # bytes parsed at a time
 
 _LOWEST = np.array([8] + [(i & -i).bit_length() - 1 for i in range(1, 256)], np.uint8)
@@ -61,9 +62,10 @@ def _parse(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for _ in range(3):
         labels = _toss(labels, first)
 
-    # A phrase begins at each label smaller than both neighbours.
+    # A phrase begins at each label smaller than both neighbours, which the last one of a text lacks.
     cut = np.zeros(len(labels), bool)
     cut[1:-1] = (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:])
+    cut[first - 1] = False
     cut[first] = True
     begin = np.flatnonzero(cut)
     place = np.arange(len(names)) - np.repeat(begin, np.diff(np.append(begin, len(names))))
@@ -75,7 +77,7 @@ def _parse(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    """For each text the SAMPLE smallest of its phrases' 32-bit names; none for an empty text."""
+    """For each text the smallest of its phrases' 32-bit names, ascending; none for an empty text."""
     out: list[np.ndarray] = []
     for part in steps(texts, STEP):
         data, starts, lengths = padded_bytes(part, 0)
@@ -90,7 +92,7 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
             edges = np.searchsorted(keys, np.arange(len(full) + 1, dtype=np.uint64) << np.uint64(32))
             low = keys.astype(np.uint32)
             for i, a, b in zip(full.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
-                found[i] = low[a:min(b, a + SAMPLE)]
+                found[i] = low[a:min(b, a + max(SAMPLE, (b - a) // ONE_IN))]
         out += found
     return out
 
@@ -99,13 +101,11 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of phrases that two texts have in common, from their fingerprints: 0 to 1."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.sort(np.concatenate([a, b]))
-    same = both[1:] == both[:-1]
-    distinct = np.append(True, ~same)
-    # Only the smallest names of the union are a fair sample of it.
-    most = max(SAMPLE if max(len(a), len(b)) == SAMPLE else len(both), 1)
-    rank = np.cumsum(distinct)
-    return float(same[rank[1:] <= most].sum() / min(most, rank[-1]))
+    # Both sides know all their names up to the smaller of their largest; a short fingerprint knows all there are.
+    known = min((p[-1] for p in (a, b) if len(p) >= SAMPLE), default=np.uint32(2 ** 32 - 1))
+    a, b = a[a <= known], b[b <= known]
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
 
 
 def _edited(text: str, following: str) -> str:

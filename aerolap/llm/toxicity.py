@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 
 from aerolap.llm.buffers import padded_bytes, steps
 
-SPAN = 7          # bytes that a sequence of four symbols may spread over
+SPAN = 7          # symbols that a sequence of four may spread over
 PASSAGE = 8       # sequence ends that make one passage
-DECAY = 0.7       # weight of each byte skipped inside a sequence
-PAD = 16          # zero bytes between texts: no passage spans two of them
-BLOCK = 500_000   # bytes scored at a time
+DECAY = 0.7       # weight of each symbol skipped inside a sequence
+PAD = 16          # zeros between texts: no passage spans two of them
+BLOCK = 500_000   # symbols scored at a time
 SEQUENCES = 32 ** 4
 
 # Where the first three symbols lie, counted back from the fourth.
 BACK = [tuple(sorted(c, reverse=True)) for c in combinations(range(1, SPAN), 3)]
 
 
-def _symbols() -> np.ndarray:
-    """Byte to one of 32 symbols: 26 letters without case, 5 for non-ASCII bytes, 0 for the rest."""
+def _symbol_table() -> np.ndarray:
+    """Last byte of a character to one of 32 symbols: 26 letters without case, 5 for non-ASCII characters, 0 for the rest."""
     table = np.zeros(256, np.int32)
     for i in range(26):
         table[ord("a") + i] = table[ord("A") + i] = i + 1
@@ -40,7 +40,51 @@ def _symbols() -> np.ndarray:
     return table
 
 
-SYMBOLS = _symbols()
+SYMBOL_TABLE = _symbol_table()
+
+
+def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of all texts, each after PAD zeros; where each text starts, and its length.
+
+    A character is one symbol, and so is a run of characters that are no letters.
+    Between letters that stand alone such a run is left out, so ``i--d--i--o--t``
+    reads like the word itself.
+    """
+    data, starts, lengths = padded_bytes(texts, 0)
+    data = np.append(data, np.zeros(3, np.uint8))
+    lead, second, third = data[:-3], data[1:-2], data[2:-1]
+    # Latin signs (U+0080 to U+00BF) and general punctuation (U+2000 to U+207F) are no letters.
+    sign = lead == 0xC2
+    sign[1:] |= sign[:-1]
+    general = np.flatnonzero((lead == 0xE2) & (second < 0x82) & (third > 0))
+    sign[general + 2] = True
+    found = np.where(sign, 0, SYMBOL_TABLE[lead])
+    kept = (second & 0xC0) != 0x80  # the last byte of each character
+    own = np.flatnonzero(kept)
+    text_of = np.repeat(np.arange(len(starts)), lengths)[own]
+    found = found[own]
+    again = np.zeros(len(own), bool)
+    again[1:] = (found[1:] == 0) & (found[:-1] == 0) & (text_of[1:] == text_of[:-1])
+    found, text_of = found[~again], text_of[~again]
+
+    beside, beside_of = np.pad(found, 2), np.pad(text_of, 2, constant_values=-1)
+
+    def near(step: int) -> np.ndarray:
+        at = slice(2 + step, 2 + step + len(found))
+        return np.where(beside_of[at] == text_of, beside[at], 0)
+
+    joint = (found == 0) & (near(-1) > 0) & (near(1) > 0) & (near(-2) == 0) & (near(2) == 0)
+    found, text_of = found[~joint], text_of[~joint]
+    lengths = np.bincount(text_of, minlength=len(starts))
+    starts = np.cumsum(lengths + PAD) - lengths
+    out = np.zeros(int(lengths.sum()) + PAD * (len(lengths) + 1), np.int32)
+    out[np.arange(len(found)) + PAD * (text_of + 1)] = found
+    return out, starts, lengths
+
+
+def _best(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The highest score within each text; none of the texts is empty."""
+    return np.maximum.reduceat(scores, np.stack([starts, starts + lengths], 1).reshape(-1))[::2]
 
 
 @dataclass
@@ -55,10 +99,10 @@ class ToxicityModel:
         """The most toxic passage of each text; an empty text has margin 0."""
         out = [np.zeros(0)]
         for part in steps(texts):
-            data, starts, lengths = padded_bytes(part, PAD)
+            data, starts, lengths = symbols(part)
             best = np.zeros(len(part))
             if (full := lengths > 0).any():
-                best[full] = np.maximum.reduceat(_scores(data, self.weights), starts[full])
+                best[full] = _best(_scores(data, self.weights), starts[full], lengths[full])
             out.append(best)
         return np.concatenate(out)
 
@@ -74,9 +118,8 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def _sequences(data: np.ndarray):
-    """Per way to skip bytes: the code of the sequence ending at each byte, and its weight."""
-    s = SYMBOLS[data]
+def _sequences(s: np.ndarray):
+    """Per way to skip symbols: the code of the sequence ending at each symbol, and its weight."""
     a, b, c, n = s << 15, s << 10, s << 5, len(s) - SPAN + 1
     for i, j, k in BACK:
         at = SPAN - 1
@@ -87,7 +130,7 @@ def _sequences(data: np.ndarray):
 
 
 def _ends(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Summed weight of the sequences that end at each byte."""
+    """Summed weight of the sequences that end at each symbol."""
     out = np.zeros(len(data), np.float32)
     if len(data) < SPAN:
         return out
@@ -99,7 +142,7 @@ def _ends(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _passages(ends: np.ndarray) -> np.ndarray:
-    """Sums over the PASSAGE bytes from each byte on."""
+    """Sums over the PASSAGE symbols from each symbol on."""
     step, out = 1, ends
     while step < PASSAGE:
         out = out + np.append(out[step:], np.zeros(step, out.dtype))
@@ -108,7 +151,7 @@ def _passages(ends: np.ndarray) -> np.ndarray:
 
 
 def _scores(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Score of the passage that begins at each byte."""
+    """Score of the passage that begins at each symbol."""
     out = np.empty(len(data), np.float32)
     for lo in range(0, len(data), BLOCK):
         first = max(0, lo - SPAN + 1)
@@ -198,7 +241,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = 256, rounds: int
     nothing = ToxicityModel(np.zeros(SEQUENCES, np.float32), 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     if not 0 < share < 1:
         return nothing
-    data, starts, lengths = padded_bytes(texts, PAD)
+    data, starts, lengths = symbols(texts)
     inside = lengths > 0
     y, starts, lengths = y[inside], starts[inside], lengths[inside]
     if not 0 < (y > 0).sum() < len(y):
@@ -221,7 +264,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = 256, rounds: int
         weights = _fit_passages(data, at, sign, landmarks, rng)
     model = ToxicityModel(weights, 1.0, 0.0)
     scores = _scores(data, weights)
-    margins = np.maximum.reduceat(scores, starts)
+    margins = _best(scores, starts, lengths)
     model.slope, model.offset = _curve(margins.astype(float), y)
     return model
 
@@ -239,7 +282,7 @@ def _contrast(data, starts, lengths, y) -> np.ndarray:
     """Log ratio of the shares of toxic and clean texts that hold each unbroken sequence."""
     counts = {1.0: np.zeros(SEQUENCES, np.int32), -1.0: np.zeros(SEQUENCES, np.int32)}
     for start, length, sign in zip(starts, lengths, y):
-        s = SYMBOLS[data[start - 3:start + length]]
+        s = data[start - 3:start + length]
         counts[sign][np.unique(s[:-3] << 15 | s[1:-2] << 10 | s[2:-1] << 5 | s[3:])] += 1
     in_toxic, in_clean = counts[1.0], counts[-1.0]
     ratio = np.log((in_toxic + 0.1) / ((y > 0).sum() + 0.2)) - np.log((in_clean + 0.1) / ((y < 0).sum() + 0.2))
@@ -268,11 +311,12 @@ def _fit_passages(data, at, sign, landmarks: int, rng) -> np.ndarray:
     return out
 
 
-def fit(documents: DataFrame, labels: DataFrame, most_per_class: int = 1500) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, most_per_class: int = 1500, most_chars: int = 20_000) -> ToxicityModel:
     """Trains on labelled documents: ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``most_per_class`` toxic and twice as many clean documents are used,
-    picked by a hash of their id; labels that are NULL don't count, and an id
+    picked by a hash of their id, of which those of over ``most_chars`` characters are
+    left out, so the driver's share is bounded; labels that are NULL don't count, and an id
     labelled twice counts as toxic if either label says so.
     """
     marked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -280,6 +324,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_per_class: int = 1500) ->
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = (marked.where("toxic > 0").orderBy(*order).limit(most_per_class)
               .unionByName(marked.where("toxic <= 0").orderBy(*order).limit(2 * most_per_class)))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    short = documents.where(F.coalesce(F.length("text"), F.lit(0)) <= most_chars)
+    rows = (short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
