@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolap.llm import mixing, packing, personal_data, simhash, toxicity
 from aerolap.llm.queries import tokenizer_file
+from aerolap.operators.joins import bounded_broadcast
 from aerolap.session import checkpoint_dir
 from aerolap.sources.tables import read_table
 
@@ -52,11 +53,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs all documents into training sequences, along the order in which they were written; returns each piece's place."""
-    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    file = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("int").alias("file")
+    rows = docs.select("doc_id", "text", file, F.col("_metadata.row_index").alias("row"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     begins = rows.groupBy("file").agg((F.max("row") + 1).alias("held")).select(
         "file", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("begin"))
-    return packing.pack(rows.join(F.broadcast(begins), "file"), tokenizer_file(), place=F.col("begin") + F.col("row"))
+    return packing.pack(rows.join(bounded_broadcast(begins), "file"), tokenizer_file(), place=F.col("begin") + F.col("row"))
 
 
 STAGES = [
