@@ -1,4 +1,4 @@
-"""Delivered monthly files: ingestion, quarantine, upserts, delivery lag and warehouse appends.
+"""Delivered monthly files: ingestion, quarantine, upserts and delivery lag.
 
 Store layout (all under one root, written only by appending new folders):
 
@@ -36,7 +36,7 @@ from aerolap.sources.delivered_files import (
     classify_lines, newest_version_lines, rejected_lines, typed_flights,
 )
 from aerolap.sources.sinks import default_output_root, new_snapshot_id
-from aerolap.sources.tables import airline_codes, flight_lines
+from aerolap.sources.tables import flight_lines
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -78,13 +78,21 @@ def applied_versions(spark: SparkSession, store_root: str) -> DataFrame:
             .select("file_name", "delivered_at", "load"))
 
 
+def stored_flights(spark: SparkSession, store_root: str, versions: DataFrame) -> DataFrame:
+    """Typed flights of the given (file_name, delivered_at, load), with the three and line_no.
+
+    ``versions`` is a stored table.  Its loads prune the scan.
+    """
+    rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
+    chosen = bounded_broadcast(versions, materialize=False)
+    return rows.join(chosen, ["file_name", "delivered_at", "load"], "left_semi").select(
+        "file_name", "delivered_at", "load", "line_no",
+        *[F.col(f.name).cast(f.dataType) for f in schemas.TYPED_FLIGHT_SCHEMA.fields])
+
+
 def current_flights(spark: SparkSession, store_root: str) -> DataFrame:
     """Typed flights of the newest committed version of each file, with file_name and line_no."""
-    rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
-    current = bounded_broadcast(applied_versions(spark, store_root), materialize=False)  # from the small ledger
-    return rows.join(current, ["file_name", "delivered_at", "load"], "left_semi").select(
-        "file_name", "line_no", *[F.col(c).cast(f.dataType) for c, f in
-                                  ((f.name, f) for f in schemas.TYPED_FLIGHT_SCHEMA.fields)])
+    return stored_flights(spark, store_root, applied_versions(spark, store_root)).drop("delivered_at", "load")
 
 
 def current_quarantine(spark: SparkSession, store_root: str) -> DataFrame:
@@ -306,36 +314,3 @@ def read_zipped_csv(spark: SparkSession, archive_glob: str) -> DataFrame:
         F.concat_ws("!", "archive", "member").alias("file_name"),
         F.lit(None).cast("timestamp_ntz").alias("delivered_at"), "line_no", "line")
     return typed_flights(classify_lines(lines))
-
-
-def append_deliveries_to_fact(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Loads newly delivered files into the warehouse and returns the fact rows of delivered flights.
-
-    New versions are ingested into the delivery store.  Dimension members not
-    yet in the warehouse are appended with ids after the existing ones, so
-    existing ids never change, and the fact for delivered flights is rebuilt
-    from the store's current rows, so a re-delivered file's facts are replaced.
-    """
-    from aerolap.plans.warehouse import dim_airline, dim_airport, dim_date, fact_flights
-    from aerolap.sources.sinks import read_current, write_snapshot
-
-    root = out_root or default_output_root(spark)
-    store = store_for(spark, tables_dir, root)
-    apply_deliveries(flight_lines(spark, tables_dir), store)
-    flights = current_flights(spark, store)
-    wh = f"{root}/delivery_warehouse"
-
-    def extend(name: str, fresh: DataFrame, key: list[str], id_col: str) -> DataFrame:
-        old = read_current(spark, f"{wh}/{name}", fresh.schema)
-        new = fresh.drop(id_col).join(old.select(*key), key, "left_anti")
-        base = old.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-        added = new.withColumn(id_col, (F.row_number().over(Window.orderBy(*key)) + F.lit(base)).cast("int"))
-        merged = old.unionByName(added.select(*old.columns))
-        return spark.read.parquet(write_snapshot(merged, f"{wh}/{name}"))
-
-    airlines = extend("dim_airline", dim_airline(airline_codes(spark, tables_dir)), ["code"], "airline_id")
-    airports = extend("dim_airport", dim_airport(flights), ["code"], "airport_id")
-    dates = extend("dim_date", dim_date(flights), ["full_date"], "date_id")
-    fact = fact_flights(flights, airlines, airports, dates)
-    path = write_snapshot(fact, f"{wh}/fact_flights")
-    return spark.read.parquet(path)

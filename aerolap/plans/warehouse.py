@@ -10,6 +10,9 @@ is never shuffled; the whole fact is one scan-join-write stage.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,12 +78,13 @@ def dim_airport(flights: DataFrame) -> DataFrame:
 
 
 def fact_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, dates: DataFrame,
-                 materialize: bool = True) -> DataFrame:
+                 materialize: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per flight: four resolved keys (0 when unmatched) and nine zero-filled measures.
 
     Cancelled and repeated flights stay.  flight_id is unique but not dense.
     Pass ``materialize=False`` when the dimensions are stored or already
-    materialised tables, so they are only counted before broadcasting.
+    materialised tables, so they are only counted before broadcasting.  Columns
+    of the flights named in ``keep`` follow the measures.
     """
     def side(df: DataFrame) -> DataFrame:
         return bounded_broadcast(df, materialize=materialize)
@@ -118,6 +122,7 @@ def fact_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, d
         zero("NAS_DELAY").alias("NAS_delay"),
         zero("SECURITY_DELAY").alias("security_delay"),
         zero("LATE_AIRCRAFT_DELAY").alias("aircraft_delay"),
+        *keep,
     )
 
 
@@ -277,16 +282,28 @@ class OrphanKeysError(RuntimeError):
     """Raised before any write when fact rows would reference a missing dimension member."""
 
 
+# One row per stored part of a table.  A warehouse is what its newest release names,
+# so readers see a load or an addition as a whole or not at all.
+RELEASE = "table_name string, path string, rows long, orphan_rows long, last_id long"
+
+
+def warehouse_for(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> str:
+    """The warehouse that belongs to one source folder."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{out_root or default_output_root(spark)}/warehouse/{key}"
+
+
 def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, out_root: str,
                     allow_orphans: bool = False) -> tuple[dict[str, str], DataFrame]:
     """Builds and writes the star schema; returns table paths and a (table_name, rows, orphan_rows) summary.
 
     The dimensions are computed once (checkpointed).  The constraint report runs
     on every load and is stored beside the tables; it also counts the orphan
-    keys, and without ``allow_orphans`` the load stops if there are any.  Dimensions are written
-    first and the fact is resolved against the written dimensions, so the ids
-    in the fact always match the stored members.  Each table is a new
-    snapshot, so a rerun replaces the warehouse and never appends twice.
+    keys, and without ``allow_orphans`` the load stops if there are any, before it
+    writes a table.  Dimensions are written first and the fact is resolved against
+    the written dimensions, so the ids in the fact always match the stored members.
+    Each table is a new snapshot and the release that names them comes last, so a
+    rerun replaces the warehouse and never appends twice.
     """
     airlines, airports, dates = (materialize(dim_airline(codes)), materialize(dim_airport(flights)),
                                  materialize(dim_date(flights)))
@@ -294,29 +311,31 @@ def write_warehouse(spark: SparkSession, flights: DataFrame, codes: DataFrame, o
     # Airports and dates come from the flights themselves, so only carriers can be orphans.
     broken = report.where(F.col("rule") == "orphan_carrier")
     orphan_rows = broken.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    write_snapshot(report, f"{out_root}/constraint_report")
     if orphan_rows and not allow_orphans:
         detail = ", ".join(f"{r['subject']} ({r['rows']} rows)" for r in broken.orderBy(F.desc("rows")).limit(10).collect())
         raise OrphanKeysError(f"{orphan_rows} fact rows would reference a missing dimension member; "
                               f"carriers without a lookup entry: {detail}")
+    write_snapshot(report, f"{out_root}/constraint_report")
     paths = {}
     for name, df in (("dim_airline", airlines), ("dim_date", dates), ("dim_airport", airports)):
         paths[name] = write_snapshot(df, f"{out_root}/{name}")
     stored = {n: spark.read.parquet(p) for n, p in paths.items()}
     fact = fact_flights(flights, stored["dim_airline"], stored["dim_airport"], stored["dim_date"], materialize=False)
     paths["fact_flights"] = write_snapshot(fact, f"{out_root}/fact_flights")
-    counts = [(name, spark.read.parquet(paths[name]).count(), orphan_rows if name == "fact_flights" else 0)
-              for name in ("dim_airline", "dim_date", "dim_airport", "fact_flights")]
-    summary = spark.createDataFrame(counts, "table_name string, rows long, orphan_rows long")
-    return paths, summary
+    rows = []
+    for name, key in (("dim_airline", "airline_id"), ("dim_date", "date_id"), ("dim_airport", "airport_id"), ("fact_flights", "flight_id")):
+        held, last = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)), F.coalesce(F.max(key), F.lit(0))).first()
+        rows.append((name, paths[name], held, orphan_rows if name == "fact_flights" else 0, last))
+    release = spark.createDataFrame(rows, RELEASE)
+    write_snapshot(release.coalesce(1), f"{out_root}/release")
+    return paths, release.select("table_name", "rows", "orphan_rows")
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, out_root: str | None = None,
                    allow_orphans: bool = True) -> DataFrame:
     """Writes dim_airline, dim_date, dim_airport and fact_flights; returns rows and orphan rows per table."""
-    root = f"{out_root or default_output_root(spark)}/warehouse"
     _, summary = write_warehouse(spark, flight_records(spark, tables_dir), airline_codes(spark, tables_dir),
-                                 root, allow_orphans=allow_orphans)
+                                 warehouse_for(spark, tables_dir, out_root), allow_orphans=allow_orphans)
     return summary
 
 
@@ -325,7 +344,7 @@ def enrich_fact(spark: SparkSession, tables_dir: str, out_root: str | None = Non
 
     The enriched fact is written to its own table, never over the fact it reads.
     """
-    root = f"{out_root or default_output_root(spark)}/warehouse"
+    root = warehouse_for(spark, tables_dir, out_root)
     f = flight_records(spark, tables_dir)
     dates = materialize(dim_date(f))
     fact = fact_flights(f, dim_airline(airline_codes(spark, tables_dir)), dim_airport(f), dates)
@@ -337,5 +356,5 @@ def enrich_fact(spark: SparkSession, tables_dir: str, out_root: str | None = Non
 __all__ = [
     "OrphanKeysError", "build_dim_airline", "build_dim_airport", "build_dim_date", "build_fact_flights",
     "check_constraints", "constraint_violations", "dim_airline", "dim_airport", "dim_date", "enrich_fact",
-    "enriched_fact", "fact_flights", "load_warehouse", "write_warehouse",
+    "enriched_fact", "fact_flights", "load_warehouse", "warehouse_for", "write_warehouse",
 ]

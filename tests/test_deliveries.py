@@ -234,23 +234,3 @@ def test_streamed_line_monitor_matches_batch(spark, sf0001, scratch_dir):
     lines = want.agg(F.sum("lines")).first()[0]
     parts = want.agg(F.sum(F.col("headers") + F.col("empty") + F.col("valid") + F.col("rejected"))).first()[0]
     assert lines == parts
-
-
-def test_append_deliveries_replaces_refiled_facts_and_keeps_ids(spark, scratch_dir):
-    """Deliveries land in one source folder over time (made-up lines and carriers)."""
-    src, out = f"{scratch_dir}/source", f"{scratch_dir}/warehouse"
-    codes = spark.createDataFrame([(" AA\t", "Made-up Air"), ("NA", "Made-up North")], "Code string, Description string")
-    codes.write.parquet(f"{src}/airline_codes.parquet")
-    lines_frame(spark, [ALL_FILES[0], ALL_FILES[2]]).write.parquet(f"{src}/flight_lines.parquet")
-    first = deliveries.append_deliveries_to_fact(spark, src, out)
-    assert first.count() == 8
-    dims1 = {r["code"]: r["airline_id"] for r in spark.read.parquet(
-        latest_snapshot_path(spark, f"{out}/delivery_warehouse/dim_airline")).collect()}
-    # file A is delivered again, with a later version
-    lines_frame(spark, [ALL_FILES[1]]).write.mode("append").parquet(f"{src}/flight_lines.parquet")
-    second = deliveries.append_deliveries_to_fact(spark, src, out)
-    assert second.count() == 4
-    dims2 = {r["code"]: r["airline_id"] for r in spark.read.parquet(
-        latest_snapshot_path(spark, f"{out}/delivery_warehouse/dim_airline")).collect()}
-    assert dims2 == dims1 == {"AA": 1, "NA": 2}
-    assert second.where("airline_id = 0").count() == 1  # carrier ZQ has no lookup entry
