@@ -71,22 +71,26 @@ def read_ledger(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def applied_versions(spark: SparkSession, store_root: str) -> DataFrame:
-    """Newest committed version of each file: (file_name, delivered_at, load)."""
+    """Newest committed version of each file and the newest load that holds it: (file_name, delivered_at, load)."""
     ledger = read_ledger(spark, store_root)
-    w = Window.partitionBy("file_name").orderBy(F.desc("delivered_at"))  # a few versions per file
+    w = Window.partitionBy("file_name").orderBy(F.desc("delivered_at"), F.desc("load"))  # a few versions per file
     return (ledger.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
             .select("file_name", "delivered_at", "load"))
 
 
-def stored_flights(spark: SparkSession, store_root: str, versions: DataFrame) -> DataFrame:
+def stored_flights(spark: SparkSession, store_root: str, versions: DataFrame, data_file: bool = False) -> DataFrame:
     """Typed flights of the given (file_name, delivered_at, load), with the three and line_no.
 
-    ``versions`` is a stored table.  Its loads prune the scan.
+    ``versions`` is a stored table.  Its loads prune the scan.  ``data_file`` adds the
+    name of the stored file that holds each row.
     """
     rows = _read_or_empty(spark, f"{store_root}/flights", STORE_FLIGHT_SCHEMA)
+    columns = ["data_file"] if data_file else []
+    if data_file:
+        rows = rows.withColumn("data_file", F.input_file_name())
     chosen = bounded_broadcast(versions, materialize=False)
     return rows.join(chosen, ["file_name", "delivered_at", "load"], "left_semi").select(
-        "file_name", "delivered_at", "load", "line_no",
+        "file_name", "delivered_at", "load", "line_no", *columns,
         *[F.col(f.name).cast(f.dataType) for f in schemas.TYPED_FLIGHT_SCHEMA.fields])
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from aerolap.plans import deliveries, flights, reports, statistics, studies, tables, warehouse
+from aerolap.plans import deliveries, flights, networks, reports, statistics, studies, tables, warehouse
 
 CASES = {
     "operated_flights": (flights.operated_flights, flights.OPERATED_FLIGHTS_SQL),
@@ -55,6 +55,7 @@ CASES = {
     "table_profile": (statistics.table_profile, statistics.TABLE_PROFILE_SQL),
     "null_counts": (statistics.null_counts, statistics.NULL_COUNTS_SQL),
     "quality_report": (statistics.quality_report, statistics.QUALITY_REPORT_SQL),
+    "route_network_changes": (networks.route_network_changes, networks.ROUTE_NETWORK_CHANGES_SQL),
     "build_dim_airline": (warehouse.build_dim_airline, warehouse.BUILD_DIM_AIRLINE_SQL),
     "build_dim_date": (warehouse.build_dim_date, warehouse.BUILD_DIM_DATE_SQL),
     "build_dim_airport": (warehouse.build_dim_airport, warehouse.BUILD_DIM_AIRPORT_SQL),
