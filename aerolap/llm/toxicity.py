@@ -33,7 +33,7 @@ BACK = [tuple(sorted(c, reverse=True)) for c in combinations(range(1, SPAN), 3)]
 
 def _symbol_table() -> np.ndarray:
     """Last byte of a character to one of 32 symbols: 26 letters without case, 5 for non-ASCII characters, 0 for the rest."""
-    table = np.zeros(256, np.int32)
+    table = np.zeros(256, np.uint8)
     for i in range(26):
         table[ord("a") + i] = table[ord("A") + i] = i + 1
     table[128:] = 27 + np.arange(128, 256) % 5
@@ -58,12 +58,11 @@ def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sign[1:] |= sign[:-1]
     general = np.flatnonzero((lead == 0xE2) & (second < 0x82) & (third > 0))
     sign[general + 2] = True
-    found = np.where(sign, 0, SYMBOL_TABLE[lead])
+    found = SYMBOL_TABLE[lead] * ~sign
     kept = (second & 0xC0) != 0x80  # the last byte of each character
-    own = np.flatnonzero(kept)
-    text_of = np.repeat(np.arange(len(starts)), lengths)[own]
-    found = found[own]
-    again = np.zeros(len(own), bool)
+    text_of = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)[kept]
+    found = found[kept]
+    again = np.zeros(len(found), bool)
     again[1:] = (found[1:] == 0) & (found[:-1] == 0) & (text_of[1:] == text_of[:-1])
     found, text_of = found[~again], text_of[~again]
 
@@ -71,7 +70,7 @@ def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     def near(step: int) -> np.ndarray:
         at = slice(2 + step, 2 + step + len(found))
-        return np.where(beside_of[at] == text_of, beside[at], 0)
+        return beside[at] * (beside_of[at] == text_of)
 
     joint = (found == 0) & (near(-1) > 0) & (near(1) > 0) & (near(-2) == 0) & (near(2) == 0)
     found, text_of = found[~joint], text_of[~joint]
