@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import io
+import itertools
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -278,43 +279,86 @@ def delivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections(flight_lines(spark, tables_dir))
 
 
-def _read_archive_members(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each archive path, yields (archive, member, line_no, line) batches of its CSV members."""
+def figures_history(lines: DataFrame) -> DataFrame:
+    """Each month's flights, cancellations and mean arrival delay after every delivery that touched it.
+
+    A version adds its rows when it arrives and takes them away when the next version
+    of its file does, so a running sum over these changes gives what was known at any
+    moment.  The lines are read once and added up per version and month before anything
+    is ordered.
+    """
+    valid, delay = F.col("kind") == "valid", F.col("ARR_DELAY")
+    counts = {"flights": F.lit(1), "cancelled": (F.col("CANCELLED") == 1).cast("int"), "_delay": delay, "_known": delay.isNotNull().cast("int")}
+    month = F.when(valid, F.make_date("YEAR", "MONTH", F.lit(1)))
+    months = classify_lines(lines).groupBy("file_name", "delivered_at", month.alias("flight_month")).agg(
+        *[F.coalesce(F.sum(c.cast("long")), F.lit(0)).alias(name) for name, c in counts.items()])
+    # A version without valid rows still replaces the one before it.
+    versions = months.groupBy("file_name", "delivered_at").agg(
+        F.collect_list(F.when(F.col("flight_month").isNotNull(), F.struct("flight_month", *counts))).alias("months"))
+    replaced = F.lead("delivered_at").over(Window.partitionBy("file_name").orderBy("delivered_at"))  # a few versions per file
+    steps = versions.withColumn("_replaced", replaced).select("delivered_at", "_replaced", F.inline("months")).select(
+        "flight_month", *counts, F.inline(F.array(F.struct(F.col("delivered_at").alias("at"), F.lit(1).alias("sign")),
+                                                  F.struct(F.col("_replaced").alias("at"), F.lit(-1).alias("sign")))))
+    changes = steps.where(F.col("at").isNotNull()).groupBy("flight_month", F.col("at").alias("delivered_at")).agg(
+        *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in counts])
+    by_time = Window.partitionBy("flight_month").orderBy("delivered_at")  # one row per delivery of the month
+    known = changes.select("flight_month", "delivered_at", F.row_number().over(by_time).alias("revision"),
+                           *[F.sum(c).over(by_time).alias(c) for c in counts])
+    return known.select("flight_month", "delivered_at", "revision", "flights", "cancelled",
+                        F.try_divide("_delay", "_known").alias("mean_arr_delay"))
+
+
+def published_figures_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's figures changed as its files were delivered and corrected."""
+    return figures_history(flight_lines(spark, tables_dir))
+
+
+def _open_archives(paths: Iterable[str]) -> Iterator[tuple[str, zipfile.ZipFile]]:
     import pyarrow.fs as pafs
 
-    for batch in paths:
-        for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
-            with fs.open_input_file(inner) as raw, zipfile.ZipFile(raw) as archive:
-                for member in archive.namelist():
-                    if not member.lower().endswith(".csv"):
-                        continue
-                    with archive.open(member) as handle:
-                        text = io.TextIOWrapper(handle, encoding="utf-8", newline="")
-                        rows, n = [], 0
-                        for n, line in enumerate(text, start=1):
-                            rows.append((path, member, n, line.rstrip("\n")))
-                            if len(rows) >= 50_000:
-                                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+    for path in paths:
+        fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+        with fs.open_input_file(inner) as raw, zipfile.ZipFile(raw) as archive:
+            yield path, archive
 
 
-def read_zipped_csv(spark: SparkSession, archive_glob: str) -> DataFrame:
-    """Flights from CSV members inside ZIP archives, one archive per task.
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(archive, member) of every CSV member, from the archives' indexes alone."""
+    for batch in batches:
+        for path, archive in _open_archives(batch["path"]):
+            names = [name for name in archive.namelist() if name.lower().endswith(".csv")]
+            yield pd.DataFrame({"archive": path, "member": names}, columns=["archive", "member"])
+
+
+def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(archive, member, line_no, line) of the given members, in blocks of lines."""
+    for batch in batches:
+        for wanted, (path, archive) in zip(batch["member"], _open_archives(batch["archive"])):
+            with archive.open(wanted) as handle:
+                lines = enumerate(io.TextIOWrapper(handle, encoding="utf-8", newline=""), start=1)
+                while block := list(itertools.islice(lines, 50_000)):
+                    yield pd.DataFrame({"archive": path, "member": wanted, "line_no": [n for n, _ in block],
+                                        "line": [line.rstrip("\n") for _, line in block]})
 
-    An archive cannot be split, so the archive paths are listed (only the
-    path column is read, never the bytes), spread one per partition, and each
-    task streams its archive's members line by line.  The lines then go
-    through the same native parser and validation as delivered files.
+
+def archive_lines(spark: SparkSession, archive_glob: str) -> DataFrame:
+    """Lines (archive, member, line_no, line) of all CSV members of ZIP archives, one member per task.
+
+    Only the paths of the archives are listed, never their bytes.  One task per archive
+    reads its index, which stands at its end; then every member is unpacked by a
+    task of its own, which seeks to its place.  A single archive of many months is thus
+    read by as many tasks as it has members.
     """
     paths = spark.read.format("binaryFile").load(archive_glob).select("path")
-    n = max(1, paths.count())
-    spread = paths.repartitionByRange(n, "path")  # about one archive per partition
-    lines = spread.mapInPandas(
-        _read_archive_members, "archive string, member string, line_no long, line string")
-    lines = lines.select(
+    members = materialize(paths.repartitionByRange(max(1, paths.count()), "path").mapInPandas(
+        _list_members, "archive string, member string"))
+    alone = members.repartitionByRange(max(1, members.count()), "archive", "member")
+    return alone.mapInPandas(_read_members, "archive string, member string, line_no long, line string")
+
+
+def read_zipped_csv(spark: SparkSession, archive_glob: str) -> DataFrame:
+    """Flights from CSV members inside ZIP archives, parsed and validated like delivered files."""
+    lines = archive_lines(spark, archive_glob).select(
         F.concat_ws("!", "archive", "member").alias("file_name"),
         F.lit(None).cast("timestamp_ntz").alias("delivered_at"), "line_no", "line")
     return typed_flights(classify_lines(lines))

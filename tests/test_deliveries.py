@@ -162,6 +162,42 @@ def test_zipped_archives_round_trip(spark, scratch_dir):
     assert sorted(r[0] for r in got.select("ARR_DELAY").collect()) == [12, 12, 12, 99]
 
 
+def test_members_of_one_archive_are_read_by_tasks_of_their_own(spark, scratch_dir):
+    import zipfile
+
+    with zipfile.ZipFile(f"{scratch_dir}/year.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("notes.txt", "not a table")
+        archive.writestr("empty.csv", "")
+        for month in range(1, 11):
+            archive.writestr(f"{month}.csv", "\n".join([HEADER] + [line(month=month)] * month))
+    lines = deliveries.archive_lines(spark, f"{scratch_dir}/*.zip").withColumn("task", F.spark_partition_id())
+    tasks = lines.groupBy("member").agg(F.count("*").alias("n"), F.collect_set("task").alias("tasks")).collect()
+    assert {r.member: r.n for r in tasks} == {f"{m}.csv": m + 1 for m in range(1, 11)}
+    assert len({t for r in tasks for t in r.tasks}) == 10
+    assert deliveries.read_zipped_csv(spark, f"{scratch_dir}/*.zip").count() == 55
+
+
+def test_history_replays_every_delivery(spark):
+    gone = ("ontime_2016_05_d000002.csv", dt.datetime(2016, 10, 1), [HEADER, "cut off"])
+    rows = deliveries.figures_history(lines_frame(spark, ALL_FILES + [gone])).orderBy("flight_month", "delivered_at").collect()
+    april, may = dt.date(2016, 4, 1), dt.date(2016, 5, 1)
+    first = [12, 5, 12, 12, 12, 12]
+    assert [tuple(r) for r in rows] == [
+        (april, V1, 1, 6, 0, pytest.approx(sum(first) / 6)), (april, OTHER, 2, 7, 0, pytest.approx((sum(first) + 12) / 7)),
+        (april, V2, 3, 3, 0, pytest.approx((99 + 12 + 12) / 3)), (april, gone[1], 4, 2, 0, pytest.approx(111 / 2)),
+        (may, OTHER, 1, 1, 0, 12.0), (may, gone[1], 2, 0, 0, None)]
+
+
+def test_last_revision_equals_the_newest_versions(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/flight_lines.parquet")
+    history = deliveries.published_figures_history(spark, sf0001).collect()
+    last = {r.flight_month: r for r in sorted(history, key=lambda r: r.revision)}
+    now = typed_flights(classify_lines(newest_version_lines(lines))).groupBy(F.make_date("YEAR", "MONTH", F.lit(1)).alias("m")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("CANCELLED") == 1).alias("c"), F.avg("ARR_DELAY").alias("d")).collect()
+    assert {r.m: (r.n, r.c, r.d) for r in now} == {
+        m: (r.flights, r.cancelled, pytest.approx(r.mean_arr_delay)) for m, r in last.items() if r.flights}
+
+
 def test_csv_files_round_trip(spark, scratch_dir):
     from aerolap.sources import csv
 

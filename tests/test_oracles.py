@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from aerolap.plans import deliveries, flights, networks, reports, statistics, studies, tables, warehouse
+from aerolap.plans import connections, deliveries, flights, networks, reports, statistics, studies, tables, traffic, warehouse
 
 CASES = {
     "operated_flights": (flights.operated_flights, flights.OPERATED_FLIGHTS_SQL),
@@ -71,6 +71,8 @@ CASES = {
     "delay_study_reports": (studies.delay_study_reports, studies.DELAY_STUDY_REPORTS_SQL),
     "long_delay_patterns": (studies.long_delay_patterns, studies.LONG_DELAY_PATTERNS_SQL),
     "airport_congestion": (studies.airport_congestion, studies.AIRPORT_CONGESTION_SQL),
+    "airport_traffic_seasons": (traffic.airport_traffic_seasons, traffic.AIRPORT_TRAFFIC_SEASONS_SQL),
+    "missed_connections": (connections.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     "disruption_days": (studies.disruption_days, studies.DISRUPTION_DAYS_SQL),
 }
 
