@@ -25,24 +25,35 @@ class SmallWorldGraph:
         self.vectors, self.links, self.entry = vectors, links, entry
 
     @classmethod
-    def build(cls, vectors: np.ndarray, width: int = 12, effort: int = 64, seed: int = 5) -> SmallWorldGraph:
-        """Inserts the vectors one by one; each is linked to near ones that lie in different directions."""
+    def build(cls, vectors: np.ndarray, width: int = 16, effort: int = 64, seed: int = 5, block: int = 512) -> SmallWorldGraph:
+        """Links each vector, in turn, to near ones before it that lie in different directions.
+
+        The ``effort`` nearest of those before it come from comparing blocks of vectors,
+        which is exact and, for a shard's few thousand, cheaper than walking the graph.
+        """
         n = len(vectors)
         heights = np.minimum((-np.log(1 - np.random.default_rng(seed).random(n)) / np.log(width)).astype(int), 12)
         links = [np.full((n, 2 * width if layer == 0 else width), -1, np.int32) for layer in range(heights.max(initial=0) + 1)]
-        graph, top = cls(vectors, links, 0), int(heights[0]) if n else 0
-        for i in range(1, n):
-            start, height = [graph.entry], int(heights[i])
-            for layer in range(top, -1, -1):
-                found = graph._walk(vectors[i], start, layer, effort if layer <= height else 1)
-                start = [j for _, j in found]
-                if layer <= height:
-                    chosen = graph._spread(found, width)
-                    links[layer][i, :len(chosen)] = chosen
-                    for j in chosen:
-                        graph._link_back(j, i, layer)
-            if height > top:
-                graph.entry, top = i, height
+        graph = cls(vectors, links, int(heights.argmax()) if n else 0)
+        for layer, rows in enumerate(links):
+            members = np.flatnonzero(heights >= layer)
+            pairs = []
+            for start in range(0, len(members), block):
+                own = members[start:start + block]
+                near = vectors[own] @ vectors[members[:start + len(own)]].T
+                near[np.arange(near.shape[1]) >= start + np.arange(len(own))[:, None]] = -np.inf
+                most = min(effort, near.shape[1])
+                found = np.argpartition(-near, most - 1, axis=1)[:, :most]
+                for r, i in enumerate(own.tolist()):
+                    earlier = members[found[r][found[r] < start + r]]
+                    chosen = graph._spread(i, earlier, width)
+                    pairs += [np.stack([np.full(len(chosen), i), chosen])]
+            ends = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
+            ends = np.concatenate([ends, ends[::-1]], axis=1)  # every link leads both ways
+            ends = ends[:, np.argsort(ends[0], kind="stable")]
+            for i, around in zip(members.tolist(), np.split(ends[1], np.searchsorted(ends[0], members[1:]))):
+                chosen = graph._spread(i, around, rows.shape[1])
+                rows[i, :len(chosen)] = chosen
         return graph
 
     def search(self, query: np.ndarray, effort: int) -> np.ndarray:
@@ -84,29 +95,24 @@ class SmallWorldGraph:
                 heapq.heappush(front, (-s, j))
         return sorted(best, reverse=True)
 
-    def _spread(self, found: list[tuple[float, int]], most: int) -> list[int]:
-        """Neighbours nearer to the new vector than to each other first, then the nearest of the rest."""
-        at = [j for _, j in found]
-        between = self.vectors[at] @ self.vectors[at].T
-        chosen: list[int] = []
-        for k, (s, _) in enumerate(found):
-            if len(chosen) == most:
-                break
-            if not chosen or between[k, chosen].max() < s:
-                chosen.append(k)
-        rest = [k for k in range(len(at)) if k not in set(chosen)]
-        return [at[k] for k in (chosen + rest)[:most]]
-
-    def _link_back(self, at: int, new: int, layer: int) -> None:
-        row = self.links[layer][at]
-        free = np.flatnonzero(row < 0)
-        if len(free):
-            row[free[0]] = new
-            return
-        around = np.append(row, new)
+    def _spread(self, at: int, around: np.ndarray, most: int) -> np.ndarray:
+        """Up to ``most`` of ``around``: those nearer to ``at`` than to each other first, then the nearest of the rest."""
+        if len(around) <= most:
+            return around
         near = self.vectors[around] @ self.vectors[at]
         order = np.argsort(-near, kind="stable")
-        row[:] = self._spread(list(zip(near[order].tolist(), around[order].tolist())), len(row))
+        around, near = around[order], near[order]
+        theirs, covered = self.vectors[around], np.full(len(around), -np.inf, np.float32)
+        free, chosen = np.ones(len(around), bool), []
+        while len(chosen) < most:
+            apart = free & (covered < near)
+            k = int(apart.argmax())
+            if not apart[k]:
+                break
+            chosen.append(k)
+            free[k] = False
+            covered = np.maximum(covered, theirs @ theirs[k])
+        return around[chosen + np.flatnonzero(free)[:most - len(chosen)].tolist()]
 
 
 def usable(vector: Column) -> Column:
@@ -129,11 +135,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 INDEX = "shard int, size int, owners array<array<bigint>>, vectors binary, links array<binary>, entry int"
 
 
-def build_index(vectors: DataFrame, copies: int = 6, shard_size: int = 2048) -> DataFrame:
+def build_index(vectors: DataFrame, copies: int = 6, shard_size: int = 16_384) -> DataFrame:
     """Small-world graphs over all rows of ``vectors`` (vec_id, embedding), one row per shard.
 
     Equal vectors are one node, which lists the ``copies`` smallest of their ids:
-    no more can be among the ``copies - 1`` nearest of any vector.
+    no more can be among the ``copies - 1`` nearest of any vector.  The larger the
+    shards, the smaller the part of all vectors that a search looks at.
     """
     owner = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", "embedding").distinct()
@@ -143,6 +150,8 @@ def build_index(vectors: DataFrame, copies: int = 6, shard_size: int = 2048) ->
 
     def index(table: pa.Table) -> pa.Table:
         table = table.take(np.argsort(np.array([o[0] for o in table["owners"].to_pylist()])))
+        # In random order: links to far groups come from the first vectors, which must not all be of one group.
+        table = table.take(np.random.default_rng(table.num_rows).permutation(table.num_rows))
         unit = _unit(_matrix(table["embedding"]))
         graph = SmallWorldGraph.build(unit.astype(np.float32))
         return pa.table({
@@ -157,7 +166,7 @@ def build_index(vectors: DataFrame, copies: int = 6, shard_size: int = 2048) ->
     return dealt.groupBy("shard", "size").applyInArrow(index, INDEX)
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, effort: int = 200, block: int = 1024) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, effort: int = 200, block: int = 4096) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries`` (both vec_id, embedding).
 
     Nearness is the cosine in double precision, ties go to the smaller vec_id, and

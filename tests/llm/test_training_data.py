@@ -280,6 +280,25 @@ def test_nearest_vectors_match_brute_force(spark):
     assert got[1000] == [1001, 1002, 1003, 1004, 1005]
 
 
+def test_a_search_looks_at_a_small_part_of_a_large_shard():
+    looked_at = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            looked_at.append(np.size(at))
+            return np.asarray(self)[at]
+
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(300, 32))[rng.integers(0, 300, 12_000)] + 0.6 * rng.normal(size=(12_000, 32))).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    built = neighbours.SmallWorldGraph.build(vectors)
+    graph = neighbours.SmallWorldGraph(vectors.view(Counted), built.links, built.entry)
+    right = 0
+    for query in vectors[:200]:
+        right += len(set(graph.search(query, 32)[:6].tolist()) & set(np.argsort(-(vectors @ query))[:6].tolist()))
+    assert right >= 0.9 * 6 * 200 and sum(looked_at) / 200 < 0.1 * len(vectors)
+
+
 def test_personal_data_patterns_and_tagger():
     text = "write a.b@mail.example or +1 (425) 555-0100, card 4111 1111 1111 1111, at 10.0.0.1 not 999.1.1.1"
     good, failed = personal_data.pattern_spans(text)
