@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolap import schemas
 from aerolap.functions.bands import total_delay
 from aerolap.functions.clocks import nan_to_null, truncate_int, valid_clock
+from aerolap.operators.partitioning import gather
 
 
 def filter_years(df: DataFrame, first_year: int = schemas.FIRST_ANALYSIS_YEAR,
@@ -32,15 +33,23 @@ def analysis_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.ANALYSIS_COLUMNS)
 
 
+def distinct_rows(df: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows of ``df`` with repeats removed (NULLs equal); ``df`` selects from the stored ``table``.
+
+    The table is counted, which reads no rows of it, to give every task a bounded share.
+    """
+    return gather(df, df.columns, table.count()).distinct()
+
+
 def analysis_flights(flights: DataFrame, first_year: int = schemas.FIRST_ANALYSIS_YEAR,
                      last_year: int = schemas.LAST_ANALYSIS_YEAR) -> DataFrame:
     """Operated flights of the analysis years in the 13 analysis columns, repeats removed.
 
     Rows equal in all 13 columns (NULLs equal) count once.  The shuffle is keyed
-    by all 13 columns, so a busy airport or carrier never lands in one task, and
-    map-side partial aggregation drops most repeats before the exchange.
+    by all 13 columns, so a busy airport or carrier never lands in one task.
+    ``flights`` is a stored table.
     """
-    return analysis_columns(filter_operated(flights, first_year, last_year)).distinct()
+    return distinct_rows(analysis_columns(filter_operated(flights, first_year, last_year)), flights)
 
 
 def with_total_delay(df: DataFrame, name: str = "total_delay") -> DataFrame:

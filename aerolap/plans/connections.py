@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolap.functions import flight_date
-from aerolap.operators.cleaning import filter_years
+from aerolap.operators.cleaning import distinct_rows, filter_years
 from aerolap.operators.joins import lookup_zones
 from aerolap.operators.stats import materialize
 from aerolap.operators.timezones import with_utc_flight_times
@@ -58,7 +58,8 @@ def broken_connections(flights: DataFrame) -> DataFrame:
 
 def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of connections that the flights of 2011-2021 would have missed, repeated rows counted once."""
-    flights = lookup_zones(filter_years(flight_records(spark, tables_dir)).distinct(), airport_zones(spark, tables_dir))
+    table = flight_records(spark, tables_dir)
+    flights = lookup_zones(distinct_rows(filter_years(table), table), airport_zones(spark, tables_dir))
     flights = flights.withColumn("fecha", flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")))
     return broken_connections(with_utc_flight_times(flights, "CRS_DEP_TIME", "CRS_ARR_TIME"))
 

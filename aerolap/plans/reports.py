@@ -19,7 +19,7 @@ from aerolap.functions import (
     BAND_NAMES, DAY_NAMES, MONTH_NAMES, RECURRING_HOLIDAYS, band_order, flight_date,
     is_us_holiday, iso_weekday, recurring_holiday_id, total_delay,
 )
-from aerolap.operators.cleaning import analysis_flights, filter_years, with_total_delay
+from aerolap.operators.cleaning import analysis_flights, distinct_rows, filter_years, with_total_delay
 from aerolap.operators.joins import bounded_broadcast, lookup_zones
 from aerolap.operators.reports import mean_by, rank_by, top_k_by_count
 from aerolap.operators.stats import _quartiles
@@ -273,7 +273,8 @@ FROM t GROUP BY 1, 2
 
 def _scheduled_analysis_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2011-2021 rows in the 13 columns, repeats removed, cancelled flights kept."""
-    f = filter_years(flight_records(spark, tables_dir)).select(*schemas.ANALYSIS_COLUMNS).distinct()
+    flights = flight_records(spark, tables_dir)
+    f = distinct_rows(filter_years(flights).select(*schemas.ANALYSIS_COLUMNS), flights)
     return f.withColumn("total_delay", total_delay(F.col("DEP_DELAY"), F.col("ARR_DELAY")))
 
 
@@ -367,7 +368,7 @@ FROM m LEFT JOIN airport_zones z ON z.code = m.ORIGIN
 
 def _distinct_rows(spark: SparkSession, tables_dir: str, years: bool = True) -> DataFrame:
     f = flight_records(spark, tables_dir)
-    return (filter_years(f) if years else f).distinct()
+    return distinct_rows(filter_years(f) if years else f, f)
 
 
 def seasonal_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolap.functions import clock_minute, delay_band, flight_date, is_us_holiday, iso_week, iso_weekday
-from aerolap.operators.cleaning import filter_years
+from aerolap.operators.cleaning import distinct_rows, filter_years
 from aerolap.operators.joins import bounded_broadcast
 from aerolap.operators.stats import materialize
 from aerolap.plans.reports import (
@@ -114,7 +114,8 @@ FROM p GROUP BY 1, 2, 3, 4
 
 def airport_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure delay and cancellations per airport and number of departures scheduled in the same hour."""
-    flights = filter_years(flight_records(spark, tables_dir)).distinct()
+    table = flight_records(spark, tables_dir)
+    flights = distinct_rows(filter_years(table), table)
     hour = F.floor(clock_minute(F.col("CRS_DEP_TIME")) / 60)
     delay = F.when(F.col("CANCELLED") == 0, F.col("DEP_DELAY"))
     hours = (flights.withColumn("_hour", hour).where(F.col("_hour").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolap import schemas
 from aerolap.functions import flight_date, iso_weekday, us_holiday_name
-from aerolap.operators.cleaning import analysis_flights, filter_years
+from aerolap.operators.cleaning import analysis_flights, distinct_rows, filter_years
 from aerolap.operators.stats import materialize
 from aerolap.plans.reports import ANALYSIS_CTE, _us_holiday_sql
 from aerolap.sources.tables import flight_records
@@ -122,5 +122,6 @@ def expected_traffic(departures: DataFrame, first_year: int, year: int) -> DataF
 
 def airport_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected departures of each airport on every day of 2022, from the flights planned in 2011-2021."""
-    past = filter_years(flight_records(spark, tables_dir)).distinct()
+    flights = flight_records(spark, tables_dir)
+    past = distinct_rows(filter_years(flights), flights)
     return expected_traffic(_departures(past), schemas.FIRST_ANALYSIS_YEAR, FORECAST_YEAR)

@@ -9,8 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aerolap import schemas
 from aerolap.operators import profiling, stats
-from aerolap.operators.cleaning import analysis_flights, invalid_clock_rows, drop_invalid_clocks
+from aerolap.operators.cleaning import (
+    analysis_flights, distinct_rows, drop_invalid_clocks, invalid_clock_rows,
+)
+from aerolap.operators.partitioning import gather
 from aerolap.operators.reports import head_tail, top_k_by_count
 from aerolap.operators.sampling import stratified_sample
 
@@ -214,3 +218,25 @@ def test_read_catalog_by_name_or_query(spark, sf0001):
     spark.read.parquet(f"{sf0001}/airport_zones.parquet").createOrReplaceTempView("zones_for_test")
     assert read_catalog(spark, "zones_for_test").count() == 35
     assert read_catalog(spark, "SELECT DISTINCT zone FROM zones_for_test").count() == 7
+
+
+def _below_shuffle(df, capsys) -> str:
+    """The part of the plan that runs before the only shuffle."""
+    df.explain()
+    parts = capsys.readouterr().out.split("+- Exchange ")
+    assert len(parts) == 2
+    return parts[1]
+
+
+def test_repeats_are_removed_only_after_equal_rows_have_met(spark, capsys):
+    flights = spark.createDataFrame([(None,) * len(schemas.FLIGHT_COLUMNS)], schemas.RAW_FLIGHT_SCHEMA)
+    for df in (analysis_flights(flights), distinct_rows(flights, flights)):
+        assert "Aggregate" not in _below_shuffle(df, capsys)
+
+
+def test_gather_gives_no_partition_more_than_its_share(spark):
+    rows = spark.range(400_000).select((F.col("id") % 300_000).alias("x"), F.lit(None).cast("string").alias("y"))
+    found = gather(rows, ["x", "y"], 400_000).groupBy(F.spark_partition_id().alias("p")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("values")).collect()
+    assert len(found) == 8 and max(r["n"] for r in found) < 60_000
+    assert sum(r["values"] for r in found) == 300_000
