@@ -124,8 +124,8 @@ def invalid_clock_rows(df: DataFrame, columns: Sequence[str] = schemas.CLOCK_COL
 
 
 def dedupe_with_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per distinct combination of ``columns`` with its number of copies."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct combination of ``columns`` with its number of copies; ``df`` is a stored table."""
+    return gather(df.select(*columns), columns, df.count()).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolap import schemas
 from aerolap.operators import profiling, stats
 from aerolap.operators.cleaning import (
-    analysis_flights, distinct_rows, drop_invalid_clocks, invalid_clock_rows,
+    analysis_flights, dedupe_with_counts, distinct_rows, drop_invalid_clocks, invalid_clock_rows,
 )
 from aerolap.operators.partitioning import gather
 from aerolap.operators.reports import head_tail, top_k_by_count
@@ -230,7 +230,7 @@ def _below_shuffle(df, capsys) -> str:
 
 def test_repeats_are_removed_only_after_equal_rows_have_met(spark, capsys):
     flights = spark.createDataFrame([(None,) * len(schemas.FLIGHT_COLUMNS)], schemas.RAW_FLIGHT_SCHEMA)
-    for df in (analysis_flights(flights), distinct_rows(flights, flights)):
+    for df in (analysis_flights(flights), distinct_rows(flights, flights), dedupe_with_counts(flights, schemas.ANALYSIS_COLUMNS)):
         assert "Aggregate" not in _below_shuffle(df, capsys)
 
 
