@@ -48,13 +48,16 @@ class Moments:
         return (self.squares - 2 * effects @ self.sums + effects @ self.together @ effects) / max(self.rows, 1)
 
 
-def moments(rows: DataFrame, factors: Sequence[str], measure: str, part: Column | None = None) -> dict[int, Moments]:
+def moments(rows: DataFrame, factors: Sequence[str], measure: str, part: Column | None = None,
+            listing: DataFrame | None = None) -> dict[int, Moments]:
     """Moments of ``measure`` over ``rows``, by the number ``part`` of each row (0 without it).
 
     ``factors`` are columns of text without NULL.  Their distinct values, and the
     pairs that occur together, fit on the driver: some thousand values at most.
+    ``listing`` has the same values as ``rows``; where rows are costly to compute, it
+    spares computing them a second time.
     """
-    listed = rows.select(F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors])))
+    listed = (rows if listing is None else listing).select(F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors])))
     values = [tuple(r) for r in listed.distinct().orderBy("factor", "value").collect()]
     places = {f: [i for i, (factor, _) in enumerate(values, start=1) if factor == f] for f in factors}
     known = {f: pa.array([values[i - 1][1] for i in own], pa.string()) for f, own in places.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolap import schemas
 from aerolap.functions import clock_minute, flight_date, is_us_holiday, iso_weekday, total_delay
-from aerolap.operators.cleaning import filter_operated
+from aerolap.operators.cleaning import distinct_rows, filter_operated
 from aerolap.operators.effects import BASE, estimate, moments
 from aerolap.sources.tables import flight_records
 
@@ -31,17 +31,20 @@ def calendar_factors(date: Column) -> dict[str, Column]:
             "us_holiday": is_us_holiday(date).cast("string")}
 
 
-def factor_effects(flights: DataFrame) -> DataFrame:
+def factor_effects(flights: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Minutes that each airline, airport, year, month, weekday, hour and holiday adds to total delay.
 
     ``flights`` are raw rows, each counted.  The base is the estimate before any
-    effect; ``flights`` of a value are the rows that have it.
+    effect; ``flights`` of a value are the rows that have it.  ``repeated`` are the
+    same flights before repeats were removed, if they were: the values are listed from
+    them, so that the repeats are removed only once.
     """
     factors = {"airline": F.col("OP_UNIQUE_CARRIER"), "origin": F.col("ORIGIN"), "dest": F.col("DEST"),
                "year": F.col("YEAR").cast("int").cast("string"), "hour": _hour("CRS_DEP_TIME")} | calendar_factors(_date())
-    rows = flights.select(total_delay(F.col("DEP_DELAY"), F.col("ARR_DELAY")).alias("total_delay"),
-                          *[c.alias(name) for name, c in factors.items()])
-    found = moments(rows, list(factors), "total_delay").get(0)
+    named = [c.alias(name) for name, c in factors.items()]
+    rows = flights.select(total_delay(F.col("DEP_DELAY"), F.col("ARR_DELAY")).alias("total_delay"), *named)
+    listing = None if repeated is None else repeated.select(*named)
+    found = moments(rows, list(factors), "total_delay", listing=listing).get(0)
     out = []
     if found is not None:
         counts = found.together[BASE].astype(int).tolist()
@@ -51,7 +54,9 @@ def factor_effects(flights: DataFrame) -> DataFrame:
 
 def delay_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effects of eight factors on the delay of operated 2011-2021 flights, repeated rows counted once."""
-    return factor_effects(filter_operated(flight_records(spark, tables_dir)).distinct())
+    flights = flight_records(spark, tables_dir)
+    operated = filter_operated(flights)
+    return factor_effects(distinct_rows(operated, flights), operated)
 
 
 def late_probability(past: DataFrame, planned: DataFrame) -> DataFrame:

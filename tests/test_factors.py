@@ -72,3 +72,19 @@ def test_risk_beats_the_constant_guess_on_the_next_year(spark, data_root):
 def test_effects_of_no_flights(spark, sf0001):
     flights = spark.read.parquet(f"{sf0001}/flight_records.parquet")
     assert factors.factor_effects(flights.limit(0)).count() == 0
+
+
+def test_effects_compute_the_flights_once_when_values_are_listed_elsewhere(spark):
+    rows = [(2015, 3, day, "AA", "P", "Q", 615.0, 5.0, None) for day in (1, 2, 3)]
+    flights = spark.createDataFrame(rows, "YEAR long, MONTH long, DAY_OF_MONTH long, OP_UNIQUE_CARRIER string, ORIGIN string, "
+                                          "DEST string, CRS_DEP_TIME double, DEP_DELAY double, ARR_DELAY double")
+    computed = spark.sparkContext.accumulator(0)
+
+    @factors.F.udf("string")
+    def counted(carrier):
+        computed.add(1)
+        return carrier
+
+    found = factors.factor_effects(flights.withColumn("OP_UNIQUE_CARRIER", counted("OP_UNIQUE_CARRIER")), flights)
+    assert {r.factor: r.flights for r in found.collect()}["airline"] == 3
+    assert computed.value == 3
