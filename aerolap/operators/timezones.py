@@ -7,10 +7,61 @@ tree never repeats a conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolap import schemas
 from aerolap.functions.clocks import clock_minute, local_timestamp, minutes_between
+from aerolap.operators.joins import bounded_broadcast
+
+DAY = 24 * 60  # minutes
+
+
+def day_offsets(zones: DataFrame, first_year: int = schemas.FIRST_ANALYSIS_YEAR,
+                last_year: int = schemas.LAST_ANALYSIS_YEAR) -> DataFrame:
+    """Minutes that local time is ahead of UTC around each ``day`` of the years in each ``zone``.
+
+    From the day before to the day after, local times from ``change`` on are ``after``
+    minutes ahead and earlier ones ``before``; ``change`` counts minutes from the start
+    of ``day`` and is NULL when no clock change is near.  No zone changes its clocks
+    twice within five days.
+    """
+    def midnight(days: int) -> Column:
+        return F.date_add("day", days).cast("timestamp_ntz")
+
+    def ahead(utc: Column) -> Column:
+        return minutes_between(utc, F.convert_timezone(F.lit("UTC"), F.col("zone"), utc))
+
+    def listed(margin: int) -> DataFrame:
+        first, last = F.make_date(F.lit(first_year), F.lit(1), F.lit(1)), F.make_date(F.lit(last_year), F.lit(12), F.lit(31))
+        days = F.sequence(F.date_sub(first, margin), F.date_add(last, margin))
+        return zones.select("zone").distinct().select("zone", F.explode(days).alias("day"))
+
+    minute = F.timestamp_add("MINUTE", F.col("minute"), midnight(0))
+    changes = (listed(2).select("zone", "day", ahead(midnight(0)).alias("before"), ahead(midnight(1)).alias("after"))
+               .where(F.col("before") != F.col("after"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(DAY))).alias("minute"))
+               .where(ahead(minute) == F.col("after"))
+               .groupBy("zone", "day", "before", "after").agg((F.min("minute") + F.col("after")).alias("change")))
+    near = changes.select("*", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("k")).select(
+        "zone", F.date_add("day", F.col("k")).alias("day"), "before", "after", (F.col("change") - F.col("k") * DAY).alias("change"))
+    return listed(0).join(near, ["zone", "day"], "left").select(
+        "zone", "day", "change", "before", F.coalesce("after", ahead(midnight(0))).alias("after"))
+
+
+def lookup_offsets(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Adds origin_offsets and dest_offsets, those of the flight date ``fecha``, to flights of the analysis years."""
+    days = bounded_broadcast(day_offsets(zones))
+    for end in ("origin", "dest"):
+        own = days.select(F.col("zone").alias(f"{end}_zone"), F.col("day").alias("fecha"),
+                          F.struct("change", "before", "after").alias(f"{end}_offsets"))
+        flights = flights.join(own, [f"{end}_zone", "fecha"], "left")
+    return flights
+
+
+def _utc_minute(minute: Column, offsets: str) -> Column:
+    """Minutes of UTC from the start of a day, for a local ``minute`` from its start."""
+    return minute - F.when(minute < F.col(f"{offsets}.change"), F.col(f"{offsets}.before")).otherwise(F.col(f"{offsets}.after"))
 
 
 def with_utc(df: DataFrame, local: str, zone: str, out: str) -> DataFrame:
@@ -30,7 +81,7 @@ def with_utc(df: DataFrame, local: str, zone: str, out: str) -> DataFrame:
 
 def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock: str = "ARR_TIME",
                           prefix: str = "", date: str = "fecha", origin_zone: str = "origin_zone",
-                          dest_zone: str = "dest_zone", parity: bool = False) -> DataFrame:
+                          dest_zone: str = "dest_zone", parity: bool = False, offsets: bool = False) -> DataFrame:
     """Adds ``<prefix>dep_utc``, ``<prefix>arr_utc`` and ``<prefix>elapsed_minutes``.
 
     The departure is the flight date plus the departure clock in the origin
@@ -44,9 +95,21 @@ def with_utc_flight_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock:
     the next day when its clock is earlier than the departure clock, compared
     across zones (a compatibility mode), so a short westbound flight can
     gain a day.
+
+    With ``offsets=True`` the columns of :func:`lookup_offsets` take the place of the
+    conversions, which are slow: the same times from a few sums of minutes.
     """
     p = prefix
     h = f"_{p}utc"
+    if offsets:
+        df = df.withColumns({f"{h}_dep": clock_minute(F.col(dep_clock)), f"{h}_arr": clock_minute(F.col(arr_clock))})
+        df = df.withColumn(f"{h}_dep", _utc_minute(F.col(f"{h}_dep"), "origin_offsets"))
+        df = df.withColumns({f"{h}_e{i}": _utc_minute(F.col(f"{h}_arr") + k * DAY, "dest_offsets") - F.col(f"{h}_dep")
+                             for i, k in enumerate((-1, 0, 1))})
+        df = df.withColumn(f"{p}elapsed_minutes", F.least(*[F.when(F.col(f"{h}_e{i}") >= 0, F.col(f"{h}_e{i}")) for i in range(3)]))
+        df = df.withColumns({f"{p}dep_utc": local_timestamp(F.col(date), F.col(f"{h}_dep")),
+                             f"{p}arr_utc": local_timestamp(F.col(date), F.col(f"{h}_dep") + F.col(f"{p}elapsed_minutes"))})
+        return df.drop(*[c for c in df.columns if c.startswith(h)])
     if parity:
         dep_local = local_timestamp(F.col(date), clock_minute(F.col(dep_clock)))
         arr_local = local_timestamp(F.col(date), clock_minute(F.col(arr_clock)))

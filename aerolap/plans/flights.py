@@ -106,9 +106,9 @@ FROM v
 
 
 def with_utc_times(df: DataFrame, dep_clock: str = "DEP_TIME", arr_clock: str = "ARR_TIME",
-                   prefix: str = "") -> DataFrame:
+                   prefix: str = "", offsets: bool = False) -> DataFrame:
     """Adds UTC departure, arrival and elapsed minutes; needs fecha, origin_zone and dest_zone."""
-    return with_utc_flight_times(df, dep_clock, arr_clock, prefix)
+    return with_utc_flight_times(df, dep_clock, arr_clock, prefix, offsets=offsets)
 
 
 def flight_utc_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from aerolap.operators.cleaning import analysis_flights, distinct_rows, filter_y
 from aerolap.operators.joins import bounded_broadcast, lookup_zones
 from aerolap.operators.reports import mean_by, rank_by, top_k_by_count
 from aerolap.operators.stats import _quartiles
+from aerolap.operators.timezones import lookup_offsets
 from aerolap.sources.tables import airline_codes, airport_zones, flight_records
 
 
@@ -546,18 +547,19 @@ def route_block_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = _distinct_rows(spark, tables_dir).where(F.col("CANCELLED") == 0).select(
         "YEAR", "MONTH", "DAY_OF_MONTH", "ORIGIN", "DEST", *schemas.CLOCK_COLUMNS)  # keeps generated code small
-    z = lookup_zones(rows, airport_zones(spark, tables_dir)).withColumn(
-        "fecha", flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")))
-    z = with_utc_times(with_utc_times(z, "DEP_TIME", "ARR_TIME"), "CRS_DEP_TIME", "CRS_ARR_TIME", prefix="crs_")
-    known = z.where(F.col("elapsed_minutes").isNotNull())
+    zones = airport_zones(spark, tables_dir)
+    z = lookup_zones(rows, zones).withColumn("fecha", flight_date(F.col("YEAR"), F.col("MONTH"), F.col("DAY_OF_MONTH")))
+    z = with_utc_times(lookup_offsets(z, zones), "DEP_TIME", "ARR_TIME", offsets=True)
+    z = with_utc_times(z, "CRS_DEP_TIME", "CRS_ARR_TIME", prefix="crs_", offsets=True)
     e, sch = F.col("elapsed_minutes").cast("double"), F.col("crs_elapsed_minutes").cast("double")
-    return known.groupBy("ORIGIN", "DEST").agg(
-        F.count(F.lit(1)).alias("flights"),
+    # Aggregates skip unknown times by themselves; a filter on them would work out every elapsed time twice.
+    return z.groupBy("ORIGIN", "DEST").agg(
+        F.count(e).alias("flights"),
         F.avg(e).alias("mean_elapsed_minutes"),
         F.percentile(e, F.lit(0.5)).alias("median_elapsed_minutes"),
-        F.avg(sch).alias("mean_scheduled_minutes"),
+        F.avg(F.when(e.isNotNull(), sch)).alias("mean_scheduled_minutes"),
         F.avg(e - sch).alias("mean_overrun_minutes"),
-    )
+    ).where(F.col("flights") > 0)
 
 
 def late_aircraft_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

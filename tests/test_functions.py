@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,19 @@ def test_parity_rollover_across_zones(spark):
                                "fecha date, DEP_TIME double, ARR_TIME double, origin_zone string, dest_zone string")
     assert with_utc_flight_times(df).first()["elapsed_minutes"] == 55
     assert with_utc_flight_times(df, parity=True).first()["elapsed_minutes"] == 1495
+
+
+def test_day_offsets_give_the_times_of_conversions(spark):
+    from aerolap.operators.timezones import lookup_offsets, with_utc_flight_times
+
+    names = ["America/New_York", "America/Phoenix", "Europe/London", "Pacific/Apia"]
+    days = ["2011-01-01", "2011-12-30", "2015-03-07", "2015-03-08", "2015-10-25", "2015-11-01", "2015-11-02", "2021-12-31"]
+    clocks = [None, 30.0, 130.0, 230.0, 1215.0, 2330.0, 2561.0]
+    df = spark.createDataFrame(
+        [(dt.date.fromisoformat(d), *rest) for d, *rest in itertools.product(days, clocks, clocks, [*names, None], [*names, None])],
+        "fecha date, DEP_TIME double, ARR_TIME double, origin_zone string, dest_zone string")
+    zones = spark.createDataFrame([(z,) for z in names], "zone string")
+    both = with_utc_flight_times(with_utc_flight_times(lookup_offsets(df, zones)), prefix="sum_", offsets=True).localCheckpoint()
+    assert both.count() == df.count() and both.where("elapsed_minutes IS NOT NULL").count() > 2500
+    for name in ("dep_utc", "arr_utc", "elapsed_minutes"):
+        assert both.where(~F.col(name).eqNullSafe(F.col(f"sum_{name}"))).count() == 0

@@ -48,3 +48,8 @@ def test_utc_conversion_stays_in_generated_code(spark, sf0001):
     final = plan_of(df).split("== Initial Plan ==")[0]  # final once this frame has run
     conversion = [line for line in final.splitlines() if "convert_timezone" in line]
     assert conversion and all(line.lstrip(" :+-").startswith("*(") for line in conversion)
+
+
+def test_block_times_need_no_conversion_per_flight(spark, sf0001):
+    p = plan_of(reports.route_block_times(spark, sf0001))
+    assert "elapsed_minutes" in p and "convert_timezone" not in p
