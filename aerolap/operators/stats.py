@@ -17,17 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolap.functions.clocks import nan_to_null
 from aerolap.operators.joins import bounded_broadcast
 from aerolap.session import ensure_checkpoint_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000  # relative rank error of at most 1 / 10,000
+MOST_SKETCH_ACCURACY = 10_900  # finer ranks need a larger sketch than Spark builds
+
+
+def _sketch_quartiles(c: Column, accuracy: int) -> Column:
+    """Approximate quartiles of ``c``; NULL where it has no value.
+
+    These sketches keep their size when merged.  Those of ``percentile_approx``
+    grow with every merge, so its last task takes ever longer the more tasks came
+    before it.  With six times ``accuracy`` as size, ranks are off by about half
+    of n / ``accuracy`` at most, with 99 % certainty.
+    """
+    c = nan_to_null(c.cast("double"))
+    found = F.kll_sketch_get_quantile_double(
+        F.kll_sketch_agg_double(c, max(8, 6 * accuracy)), F.array(*[F.lit(q) for q in QUARTILES]))
+    return F.when(F.count(c) > 0, found)
 
 
 def _quartiles(c: Column, approx: bool, accuracy: int = APPROX_ACCURACY,
                frequency: Column | None = None) -> Column:
     if approx:
-        return F.percentile_approx(c, QUARTILES, accuracy)
+        return _sketch_quartiles(c, accuracy) if accuracy <= MOST_SKETCH_ACCURACY else F.percentile_approx(c, QUARTILES, accuracy)
     if frequency is not None:
         return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]), frequency)
     return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]))

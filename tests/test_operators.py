@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+import time
 
 import pandas as pd
 import pytest
@@ -56,6 +57,25 @@ def test_approx_box_stats_quartiles_are_data_values(spark):
         assert q == int(q) and abs(q - p * 1000) <= 0.01 * 1000
 
 
+def test_approximate_quartiles_of_many_tasks_merge_quickly(spark):
+    def timed(tasks):
+        df = spark.range(0, 3_000_000, 1, tasks).select((F.col("id") * 7919 % 3000).cast("double").alias("x"))
+        start = time.monotonic()
+        r = stats.describe(df, ["x"], approx=True).first()
+        assert all(abs(q - p * 3000) <= 3 for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])))
+        return time.monotonic() - start
+
+    timed(4)  # the first run also compiles the code
+    assert timed(200) < timed(4) + 20
+
+
+def test_approximate_quartiles_skip_missing_values(spark):
+    df = spark.createDataFrame([(1.0, None), (float("nan"), None), (None, None), (3.0, None), (5.0, None)], "x double, y double")
+    x, y = stats.describe(df, ["x", "y"], approx=True).collect()
+    assert (x["q25"], x["q50"], x["q75"]) == (1.0, 3.0, 5.0)
+    assert y["count"] == 0 and y["q25"] is None
+
+
 def test_histogram_counts_and_edges(spark):
     values = [0.0, 1.0, 2.0, 2.5, 10.0, 10.0]
     h = stats.histogram(spark.createDataFrame([(v,) for v in values], "x double"), "x", 5).orderBy("bin").collect()
