@@ -28,19 +28,26 @@ def study_reports(flights: DataFrame) -> DataFrame:
     """Flights and mean total delay per item of every report, from prepared analysis flights.
 
     ``flights`` has total_delay and fecha.  Each flight counts once in every
-    report; partial aggregation leaves one row per task and item to shuffle.
+    report.  Flights are counted per airline, origin, delay band and date; the
+    calendar reports add up the dates, so that weeks and holidays are worked out
+    once per date instead of once per flight.
     """
-    date = F.col("fecha")
-    items = {
-        "airline": F.col("OP_UNIQUE_CARRIER"), "origin": F.col("ORIGIN"), "year": _text(F.year(date)),
-        "quarter": _text(F.quarter(date)), "month": _text(F.month(date)), "iso_week": _text(iso_week(date)),
-        "weekday": _text(iso_weekday(date)), "us_holiday": _text(is_us_holiday(date)),
-        "delay_band": delay_band(F.col("total_delay")),
+    date, no_date, no_item = F.col("fecha"), F.lit(None).cast("date"), F.lit(None).cast("string")
+    items = {"airline": F.col("OP_UNIQUE_CARRIER"), "origin": F.col("ORIGIN"), "delay_band": delay_band(F.col("total_delay"))}
+    rows = flights.select("total_delay", F.inline(F.array(
+        *[F.struct(F.lit(report).alias("report"), item.alias("item"), no_date.alias("fecha")) for report, item in items.items()],
+        F.struct(F.lit("date").alias("report"), no_item.alias("item"), date.alias("fecha")))))
+    counted = rows.groupBy("report", "item", "fecha").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("total_delay").alias("_minutes"))
+    calendar = {
+        "year": F.year(date), "quarter": F.quarter(date), "month": F.month(date), "iso_week": iso_week(date),
+        "weekday": iso_weekday(date), "us_holiday": is_us_holiday(date),
     }
-    rows = flights.select("total_delay", F.inline(F.array(*[
-        F.struct(F.lit(report).alias("report"), item.alias("item")) for report, item in items.items()])))
-    return rows.groupBy("report", "item").agg(
-        F.count(F.lit(1)).alias("flights"), F.avg("total_delay").alias("mean_total_delay"))
+    own = F.array(F.struct("report", "item"))
+    of_date = F.array(*[F.struct(F.lit(report).alias("report"), _text(item).alias("item")) for report, item in calendar.items()])
+    return counted.select("flights", "_minutes", F.inline(F.when(F.col("report") == "date", of_date).otherwise(own))).groupBy(
+        "report", "item").agg(
+        F.sum("flights").alias("flights"), (F.sum("_minutes") / F.sum("flights")).alias("mean_total_delay"))
 
 
 def delay_study_reports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from aerolap.plans import flights, reports, statistics, warehouse
+from aerolap.plans import flights, reports, statistics, studies, warehouse
 
 
 def plan_of(df) -> str:
@@ -53,3 +55,19 @@ def test_utc_conversion_stays_in_generated_code(spark, sf0001):
 def test_block_times_need_no_conversion_per_flight(spark, sf0001):
     p = plan_of(reports.route_block_times(spark, sf0001))
     assert "elapsed_minutes" in p and "convert_timezone" not in p
+
+
+def test_study_reports_take_calendar_items_from_dates(spark):
+    days = [dt.date(2015, 7, 4), dt.date(2015, 7, 4), dt.date(2016, 2, 29), None]
+    prepared = spark.createDataFrame(
+        [("AA", "JFK", d, delay) for d, delay in zip(days, (10.0, 30.0, -5.0, 0.0))],
+        "OP_UNIQUE_CARRIER string, ORIGIN string, fecha date, total_delay double")
+    out = studies.study_reports(prepared)
+    got = {(r.report, r.item): (r.flights, r.mean_total_delay) for r in out.collect()}
+    assert got["airline", "AA"] == got["origin", "JFK"] == (4, 8.75)
+    assert got["year", "2015"] == got["iso_week", "27"] == got["weekday", "6"] == (2, 20.0)
+    assert got["year", "2016"] == got["quarter", "1"] == (1, -5.0) and got["year", None] == (1, 0.0)
+    reports = {report for report, _ in got}
+    assert len(reports) == 9 and all(sum(n for (r, _), (n, _) in got.items() if r == report) == 4 for report in reports)
+    plan = plan_of(out)
+    assert "quarter(" in plan and "quarter(" not in plan.rpartition("HashAggregate")[2]  # not worked out for every flight
