@@ -27,11 +27,11 @@ MOST_SKETCH_ACCURACY = 10_900  # finer ranks need a larger sketch than Spark bui
 
 
 def _sketch_quartiles(c: Column, accuracy: int) -> Column:
-    """Approximate quartiles of ``c``; NULL where it has no value.
+    """Approximate quartiles of a whole table's ``c``; NULL where it has no value.
 
-    These sketches keep their size when merged.  Those of ``percentile_approx``
-    grow with every merge, so its last task takes ever longer the more tasks came
-    before it.  With six times ``accuracy`` as size, ranks are off by about half
+    The sketches of all tasks meet in one task.  These keep their size when merged;
+    those of ``percentile_approx`` grow with every merge, so that this task takes
+    ever longer the more tasks came before it.  With six times ``accuracy`` as size, ranks are off by about half
     of n / ``accuracy`` at most, with 99 % certainty.
     """
     c = nan_to_null(c.cast("double"))
@@ -43,7 +43,7 @@ def _sketch_quartiles(c: Column, accuracy: int) -> Column:
 def _quartiles(c: Column, approx: bool, accuracy: int = APPROX_ACCURACY,
                frequency: Column | None = None) -> Column:
     if approx:
-        return _sketch_quartiles(c, accuracy) if accuracy <= MOST_SKETCH_ACCURACY else F.percentile_approx(c, QUARTILES, accuracy)
+        return F.percentile_approx(c, QUARTILES, accuracy)
     if frequency is not None:
         return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]), frequency)
     return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]))
@@ -60,7 +60,8 @@ def describe(df: DataFrame, measures: Sequence[str], approx: bool = False,
     structs = []
     for m in measures:
         c = F.col(m).cast("double")
-        q = _quartiles(c, approx, accuracy)
+        one_size = approx and accuracy <= MOST_SKETCH_ACCURACY
+        q = _sketch_quartiles(c, accuracy) if one_size else _quartiles(c, approx, accuracy)
         structs.append(F.struct(
             F.lit(m).alias("measure"),
             F.count(c).alias("count"),
