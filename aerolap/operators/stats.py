@@ -31,8 +31,8 @@ def _sketch_quartiles(c: Column, accuracy: int) -> Column:
 
     The sketches of all tasks meet in one task.  These keep their size when merged;
     those of ``percentile_approx`` grow with every merge, so that this task takes
-    ever longer the more tasks came before it.  With six times ``accuracy`` as size, ranks are off by about half
-    of n / ``accuracy`` at most, with 99 % certainty.
+    ever longer the more tasks came before it.  With six times ``accuracy`` as size,
+    ranks are off by about half of n / ``accuracy`` at most, with 99 % certainty.
     """
     c = nan_to_null(c.cast("double"))
     found = F.kll_sketch_get_quantile_double(
